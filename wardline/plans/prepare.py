@@ -107,3 +107,72 @@ def scoring_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     layout, frame = training_frame(spark, folder)
     return featurize.vectors(frame, layout)
+
+
+def _raw_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return tokens.distinct_patients(tables.patients(spark, folder))
+
+
+def encode_exact(spark: SparkSession, folder: str) -> DataFrame:
+    from wardline.operators.encode import collect_tokens, encode_long
+
+    patients = tables.patients(spark, folder)
+    vocab = collect_tokens(tokens.vocabulary(patients))
+    return encode_long(tokens.null_sentinels(patients, LIST_COLUMNS), vocab, "exact")
+
+
+def encode_token(spark: SparkSession, folder: str) -> DataFrame:
+    from wardline.operators.encode import collect_tokens, encode_long
+
+    patients = tables.patients(spark, folder)
+    vocab = collect_tokens(tokens.vocabulary(patients))
+    return encode_long(tokens.null_sentinels(patients, LIST_COLUMNS), vocab, "token")
+
+
+def substring_cells(patients: DataFrame) -> DataFrame:
+    """Normalised cells of the comparison job: stripped drug and bacteria lists, raw codes."""
+    from wardline.functions.cleaning import strip_dosage as strip
+
+    return tokens.distinct_patients(patients).select(
+        KEY,
+        F.coalesce(F.col("comorbidities"), F.lit("")).alias("comorbidities"),
+        strip("antibiotics").alias("antibiotics"),
+        strip("bacteria").alias("bacteria"),
+    )
+
+
+def substring_vocabularies(patients: DataFrame) -> dict[str, list[str]]:
+    from wardline.operators.encode import collect_tokens
+
+    text = collect_tokens(tokens.frequent_text_vocabulary(patients))
+    codes = collect_tokens(tokens.frequent_code_vocabulary(patients), column="comorbidities")
+    return {
+        "comorbidities": codes.get("comorbidities", []),
+        "antibiotics": text.get("antibiotics", []),
+        "bacteria": text.get("bacteria", []),
+    }
+
+
+def encode_substring(spark: SparkSession, folder: str) -> DataFrame:
+    from wardline.operators.encode import encode_long
+
+    patients = tables.patients(spark, folder)
+    return encode_long(substring_cells(patients), substring_vocabularies(patients), "substring")
+
+
+def class_balance(spark: SparkSession, folder: str) -> DataFrame:
+    from wardline.operators.reports import class_balance as balance
+
+    return balance(tables.patients(spark, folder))
+
+
+def table_preview(spark: SparkSession, folder: str) -> DataFrame:
+    from wardline.operators.reports import table_preview as preview
+
+    return preview(tables.patients(spark, folder))
+
+
+def pair_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from wardline.operators.reports import pair_profile as profile
+
+    return profile(entity_join(spark, folder))
