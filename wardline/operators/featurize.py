@@ -216,3 +216,27 @@ def compact(frame: DataFrame, layout: FeatureLayout, labelled: bool = True) -> D
         hot_indices(layout).alias("hot"),
         *([LABEL] if labelled else []),
     )
+
+
+def feature_variances(compact_df: DataFrame, layout: FeatureLayout) -> list[tuple[int, str, float | None]]:
+    """Population variance of every feature over the rows of a compact frame.
+
+    Numeric features take one aggregation; an exact-match indicator with k ones
+    among n rows has variance p(1 - p) with p = k / n, from one count per
+    indicator position. Returns (position, name, variance) in position order.
+    """
+    num = layout.numeric()
+    aggs = [F.count(F.lit(1)).alias("n")] + [F.var_pop(F.col("num")[i]).alias(f"v{i}") for i in range(len(num))]
+    r = compact_df.agg(*aggs).first()
+    n = r["n"]
+    ones = {row["p"]: row["count"] for row in compact_df.select(F.explode("hot").alias("p")).groupBy("p").count().collect()}
+    out = []
+    for f in layout.features:
+        if f.token is None:
+            out.append((f.position, f.name, r[f"v{f.position}"]))
+        elif n == 0:
+            out.append((f.position, f.name, None))
+        else:
+            p = ones.get(f.position, 0) / n
+            out.append((f.position, f.name, p * (1.0 - p)))
+    return out
