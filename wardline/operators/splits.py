@@ -107,3 +107,35 @@ def stratified_shuffle(
         cond = F.col(label).eqNullSafe(F.lit(cls))
         quota = F.when(cond, F.lit(q)) if quota is None else quota.when(cond, F.lit(q))
     return ranked.select(F.col("split").cast("int").alias("split"), key, (F.col("_rn") < quota).alias("is_test"))
+
+
+def stratified_kfold_within(
+    df: DataFrame, k: int, group_col: str, label: str = LABEL, key: str = KEY
+) -> DataFrame:
+    """(group, key, label, fold): unshuffled stratified folds drawn separately inside each group.
+
+    The rule of ``stratified_kfold`` applied to each group's rows, for example
+    to the training part of every shuffle split at once; the ranks come from
+    one bucketed row numbering partitioned by (group, label).
+    """
+    rows = df.select(group_col, key, label)
+    stats = rows.groupBy(group_col, label).agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("first")).collect()
+    by_group: dict = {}
+    for r in stats:
+        by_group.setdefault(r[group_col], []).append((r[label], r["n"], r["first"]))
+    ranked = row_number_within(rows, [key], group_cols=[group_col, label], out="_rn")
+    fold = None
+    for g, sizes in by_group.items():
+        offset = 0
+        for cls, m, _ in sorted(sizes, key=lambda t: t[2]):
+            counts = fold_sizes(offset, m, k)
+            expr, acc = F.lit(0), 0
+            for c in counts[:-1]:
+                acc += c
+                expr = expr + F.when(F.col("_rn") >= acc, 1).otherwise(0)
+            cond = F.col(group_col).eqNullSafe(F.lit(g)) & F.col(label).eqNullSafe(F.lit(cls))
+            fold = F.when(cond, expr) if fold is None else fold.when(cond, expr)
+            offset += m
+    if fold is None:
+        fold = F.lit(None)
+    return ranked.select(group_col, key, label, fold.cast("int").alias("fold"))

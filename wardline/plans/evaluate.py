@@ -30,13 +30,6 @@ def stratified_kfold(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     return splits.stratified_kfold(prepare.entity_join(spark, folder), k)
 
 
-def stratified_shuffle(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
-    from wardline.plans import compare
-
-    rows = compare.complete_comparison_vectors(spark, folder)
-    return splits.stratified_shuffle(rows, 10, 0.1, seed)
-
-
 def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.roc_curve(prepare.entity_join(spark, folder), "mean_temperature", LABEL)
 

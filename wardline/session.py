@@ -52,3 +52,33 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the checkpoint root for one run's output."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers, once per context.
+
+    Jobs that run NumPy code inside tasks need ``wardline`` on the workers. On
+    a cluster it is installed there or passed with ``--py-files``; a local
+    session started from another folder gets a zip of the package added with
+    ``addPyFile``.
+    """
+    import importlib.util
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_wardline_shipped", False):
+        return
+    if sc.master.startswith("local"):
+        pkg = os.path.dirname(os.path.abspath(__file__))
+        spec = importlib.util.find_spec("wardline")
+        if spec is not None and spec.origin:
+            folder = tempfile.mkdtemp(prefix="wardline-code-")
+            archive = os.path.join(folder, "wardline.zip")
+            with zipfile.ZipFile(archive, "w") as z:
+                for base, _, files in os.walk(pkg):
+                    for f in files:
+                        if f.endswith((".py", ".sql")):
+                            full = os.path.join(base, f)
+                            z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+            sc.addPyFile(archive)
+    sc._wardline_shipped = True
