@@ -17,6 +17,7 @@ one aggregation per iteration.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,20 +25,25 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.ml.trees import _to_block, _weights
+from wardline.ml.trees import ROWS_PER_BLOCK, _to_block, _weights
 from wardline.session import ship_package
 
 
 @dataclass
 class SVMSpec:
+    """One model: its C, the rows it trains on, and where its columns start in the feature array."""
+
     c: float
     group: int = 0
     hold: int = -2
+    offset: int = 0
 
 
 def cache_blocks(rows: DataFrame, d: int, g: int, features: str = "features", label: str = "target",
                  assign: str = "assign"):
     ship_package(rows.sparkSession)
+    n = rows.count()
+    rows = rows.repartition(max(1, math.ceil(n / ROWS_PER_BLOCK)))
     blocks = rows.select(features, F.col(label).cast("int"), assign).rdd.mapPartitions(
         lambda it: _to_block(it, d, g)
     )
@@ -45,28 +51,35 @@ def cache_blocks(rows: DataFrame, d: int, g: int, features: str = "features", la
 
 
 def _pass(blocks, theta: np.ndarray, specs: list[SVMSpec]):
-    """(objective loss sums, gradient sums, Hessian sums) of every model at theta (models x p)."""
+    """(objective loss sums, gradient sums, Hessian sums) of every model at theta (models x p).
+
+    Model j reads the p - 1 columns of the block starting at its offset.
+    """
     groups = np.array([s.group for s in specs])
     holds = np.array([s.hold for s in specs])
+    offsets = np.array([s.offset for s in specs])
     m, p = theta.shape
     bt = blocks.context.broadcast(theta)
 
     def part(block):
         x, y, a = block
         th = bt.value
-        xt = np.hstack([x, np.ones((x.shape[0], 1))])
         s = np.where(y == 1, 1.0, -1.0)
         w = _weights(a, groups, holds)
-        z = xt @ th.T
-        marg = 1.0 - s[:, None] * z
-        act = (marg > 0) & w
-        coef = np.where(act, marg, 0.0)
-        loss = (coef * coef).sum(0)
-        grad = -(coef * s[:, None]).T @ xt
-        hess = np.empty((m, p, p))
-        for j in range(m):
-            xa = xt[act[:, j]]
-            hess[j] = xa.T @ xa
+        loss, grad, hess = np.zeros(m), np.zeros((m, p)), np.zeros((m, p, p))
+        ones = np.ones((x.shape[0], 1))
+        for off in np.unique(offsets):
+            js = np.nonzero(offsets == off)[0]
+            xt = np.hstack([x[:, off:off + p - 1], ones])
+            z = xt @ th[js].T
+            marg = 1.0 - s[:, None] * z
+            act = (marg > 0) & w[:, js]
+            coef = np.where(act, marg, 0.0)
+            loss[js] = (coef * coef).sum(0)
+            grad[js] = -(coef * s[:, None]).T @ xt
+            for q, j in enumerate(js):
+                xa = xt[act[:, q]]
+                hess[j] = xa.T @ xa
         return loss, grad, hess
 
     def add(u, v):
@@ -128,34 +141,56 @@ def fit_squared_hinge(blocks, specs: list[SVMSpec], d: int, max_iter: int = 60,
     return theta
 
 
-def margin(features: str, theta: np.ndarray) -> Column:
-    """w . x + b of an array<double> column."""
+def margin(features, theta: np.ndarray) -> Column:
+    """w . x + b of an array<double> column (a name or a Column)."""
     w = F.array(*[F.lit(float(v)) for v in theta[:-1]])
-    return F.aggregate(F.zip_with(F.col(features), w, lambda a, b: a * b), F.lit(float(theta[-1])), lambda acc, v: acc + v)
+    x = F.col(features) if isinstance(features, str) else features
+    return F.aggregate(F.zip_with(x, w, lambda a, b: a * b), F.lit(float(theta[-1])), lambda acc, v: acc + v)
+
 
+def fit_platt(df: DataFrame, score: str, label: str = "target", group: str | None = None, max_iter: int = 100,
+              tol: float = 1e-10):
+    """(A, B) maximising the likelihood of the labels under 1 / (1 + exp(A * score + B)).
 
-def fit_platt(df: DataFrame, score: str, label: str = "target", max_iter: int = 100, tol: float = 1e-12):
-    """(A, B) maximising the likelihood of the labels under 1 / (1 + exp(A * score + B))."""
-    df = df.select(F.col(score).alias("f"), F.col(label).cast("double").alias("y")).persist(StorageLevel.MEMORY_AND_DISK)
-    a, b = 0.0, 0.0
+    With ``group``, one (A, B) per group value, all fitted in the same
+    aggregations: {group value: (A, B)}.
+    """
+    g = F.col(group) if group else F.lit(0)
+    df = df.select(g.alias("_g"), F.col(score).alias("f"), F.col(label).cast("double").alias("y"))
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    keys = [r["_g"] for r in df.select("_g").distinct().collect()]
+    params = {k: (0.0, 0.0) for k in keys}
+    done = {k: False for k in keys}
     for _ in range(max_iter):
-        q = F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(a) * F.col("f") + F.lit(b)))
+        a_col, b_col = F.lit(0.0), F.lit(0.0)
+        for k, (a, b) in params.items():
+            a_col = F.when(F.col("_g") == k, F.lit(a)).otherwise(a_col)
+            b_col = F.when(F.col("_g") == k, F.lit(b)).otherwise(b_col)
+        q = F.lit(1.0) / (F.lit(1.0) + F.exp(a_col * F.col("f") + b_col))
         wq = q * (F.lit(1.0) - q)
-        r = df.agg(
+        rows = df.groupBy("_g").agg(
             F.sum((F.col("y") - q) * F.col("f")).alias("ga"), F.sum(F.col("y") - q).alias("gb"),
             F.sum(wq * F.col("f") * F.col("f")).alias("haa"), F.sum(wq * F.col("f")).alias("hab"),
             F.sum(wq).alias("hbb"),
-        ).first()
-        # The log-likelihood has gradient sum (q - y) [f, 1] and Hessian -sum q(1 - q) [f, 1]^T [f, 1];
-        # g below is minus that gradient, so subtracting H^-1 g is the Newton ascent step.
-        g = np.array([r["ga"] or 0.0, r["gb"] or 0.0])
-        h = np.array([[r["haa"] or 0.0, r["hab"] or 0.0], [r["hab"] or 0.0, r["hbb"] or 0.0]]) + 1e-12 * np.eye(2)
-        delta = np.linalg.solve(h, g)
-        a, b = a - delta[0], b - delta[1]
-        if np.abs(delta).max() <= tol * (1.0 + abs(a) + abs(b)):
+        ).collect()
+        for r in rows:
+            k = r["_g"]
+            if done[k]:
+                continue
+            # The log-likelihood has gradient sum (q - y) [f, 1] and Hessian -sum q(1 - q) [f, 1]^T [f, 1];
+            # gv below is minus that gradient, so subtracting H^-1 gv is the Newton ascent step.
+            gv = np.array([r["ga"] or 0.0, r["gb"] or 0.0])
+            h = np.array([[r["haa"] or 0.0, r["hab"] or 0.0], [r["hab"] or 0.0, r["hbb"] or 0.0]]) + 1e-12 * np.eye(2)
+            delta = np.linalg.solve(h, gv)
+            a, b = params[k]
+            params[k] = (a - delta[0], b - delta[1])
+            done[k] = np.abs(delta).max() <= tol * (1.0 + abs(a) + abs(b))
+        if all(done.values()):
             break
     df.unpersist()
-    return float(a), float(b)
+    if group is None:
+        return tuple(float(v) for v in params.get(0, (0.0, 0.0)))
+    return {k: (float(a), float(b)) for k, (a, b) in params.items()}
 
 
 def platt_probability(score: Column, a: float, b: float) -> Column:
@@ -170,12 +205,17 @@ def held_out_counts(blocks, theta: np.ndarray, specs: list[SVMSpec], evaluate_on
     """
     groups = np.array([s.group for s in specs])
     holds = np.array([s.hold for s in specs] if evaluate_on is None else evaluate_on)
+    offsets = np.array([s.offset for s in specs])
     bt = blocks.context.broadcast(theta)
 
     def part(block):
         x, y, a = block
         th = bt.value
-        z = np.hstack([x, np.ones((x.shape[0], 1))]) @ th.T
+        width = th.shape[1] - 1
+        z = np.empty((x.shape[0], th.shape[0]))
+        for off in np.unique(offsets):
+            js = np.nonzero(offsets == off)[0]
+            z[:, js] = np.hstack([x[:, off:off + width], np.ones((x.shape[0], 1))]) @ th[js].T
         p = z > 0
         h = a[:, groups] == holds[None, :]
         pos = (y == 1)[:, None]
@@ -185,3 +225,80 @@ def held_out_counts(blocks, theta: np.ndarray, specs: list[SVMSpec], evaluate_on
     out = blocks.map(part).treeAggregate(np.zeros((len(specs), 4)), lambda u, v: u + v, lambda u, v: u + v)
     bt.unpersist()
     return out
+
+
+@dataclass
+class RandomFourierMap:
+    """Random cosine features of the RBF kernel exp(-gamma |x - x'|^2) (Rahimi and Recht, 2007).
+
+    A row x maps to sqrt(2 / D) * cos(W^T x + b), with W (d x D) normal of
+    variance 2 * gamma and b uniform on [0, 2 pi). Inner products of the
+    mapped rows approximate the kernel, with an error that shrinks as D grows,
+    so a linear SVM on them approximates the kernel SVM.
+    """
+
+    weights: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def draw(cls, d: int, dim: int, gamma: float, seed: int) -> "RandomFourierMap":
+        rng = np.random.default_rng(seed)
+        return cls(rng.standard_normal((d, dim)) * np.sqrt(2.0 * gamma), rng.uniform(0.0, 2.0 * np.pi, dim))
+
+    @property
+    def dim(self) -> int:
+        return self.weights.shape[1]
+
+    def transform(self, df: DataFrame, features: str = "features", out: str = "features") -> DataFrame:
+        """Replace (or add) ``out`` with the mapped features; other columns pass through, in Arrow batches."""
+        import pandas as pd
+
+        w, b, dim = self.weights, self.offsets, self.dim
+        d = w.shape[0]
+        fields = [f for f in df.schema.fields if f.name != out]
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + f", `{out}` array<double>"
+        names = [f.name for f in fields]
+
+        def apply(batches):
+            for batch in batches:
+                if len(batch) == 0:
+                    continue
+                x = np.stack(batch[features].to_numpy()).astype(float).reshape(len(batch), d)
+                z = np.sqrt(2.0 / dim) * np.cos(x @ w + b)
+                res = {c: batch[c] for c in names}
+                res[out] = list(z)
+                yield pd.DataFrame(res)
+
+        ship_package(df.sparkSession)
+        return df.mapInPandas(apply, schema)
+
+
+def transform_many(df: DataFrame, maps: list[RandomFourierMap], features: str = "features",
+                   out: str = "mapped") -> DataFrame:
+    """Adds ``out``: the concatenated features of every map (len(maps) x D values per row)."""
+    import pandas as pd
+
+    d = maps[0].weights.shape[0]
+    fields = [f for f in df.schema.fields if f.name != out]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + f", `{out}` array<double>"
+    names = [f.name for f in fields]
+
+    def apply(batches):
+        for batch in batches:
+            if len(batch) == 0:
+                continue
+            x = np.stack(batch[features].to_numpy()).astype(float).reshape(len(batch), d)
+            z = np.hstack([np.sqrt(2.0 / m.dim) * np.cos(x @ m.weights + m.offsets) for m in maps])
+            res = {c: batch[c] for c in names}
+            res[out] = list(z)
+            yield pd.DataFrame(res)
+
+    ship_package(df.sparkSession)
+    return df.mapInPandas(apply, schema)
+
+
+def rbf_gamma(df: DataFrame, d: int, features: str = "features") -> float:
+    """1 / (d * v), v the population variance of all feature values pooled."""
+    r = df.select(F.explode(features).alias("v")).agg(F.var_pop("v").alias("v")).first()
+    v = r["v"] or 0.0
+    return 1.0 / (d * v) if v > 0 else 1.0

@@ -108,6 +108,31 @@ def _gini_weighted(a0, a1, b0, b1):
     return ga + gb
 
 
+# Rows per cached block (one block per partition).
+ROWS_PER_BLOCK = 100_000
+
+
+def combine_chunks(rdd, merge, n_chunks: int) -> dict:
+    """{chunk: merged value} of an RDD of (chunk, value) pairs.
+
+    With one chunk the partials are tree-aggregated in a single stage; with
+    several, ``reduceByKey`` spreads the chunks over tasks so no task holds
+    more than one chunk's statistics of all partitions.
+    """
+    if n_chunks == 1:
+        def seq(acc, kv):
+            return kv[1] if acc is None else merge(acc, kv[1])
+
+        def comb(a, b):
+            if a is None:
+                return b
+            return a if b is None else merge(a, b)
+
+        got = rdd.treeAggregate(None, seq, comb)
+        return {} if got is None else {0: got}
+    return dict(rdd.reduceByKey(merge, numPartitions=min(n_chunks, max(1, rdd.getNumPartitions()))).collect())
+
+
 def _to_block(rows, d: int, g: int):
     xs, ys, assigns = [], [], []
     for r in rows:
@@ -124,6 +149,8 @@ def cache_blocks(rows: DataFrame, d: int, g: int, features: str = "features", la
                  assign: str = "assign"):
     """The rows as cached NumPy blocks, one per partition."""
     ship_package(rows.sparkSession)
+    n = rows.count()
+    rows = rows.repartition(max(1, math.ceil(n / ROWS_PER_BLOCK)))
     blocks = rows.select(features, F.col(label).cast("int"), assign).rdd.mapPartitions(
         lambda it: _to_block(it, d, g)
     )
@@ -210,12 +237,15 @@ class _Grower:
         while frontier:
             splits = self._best_splits(frontier) if self.specs[0].mode == "best" else self._random_splits(frontier)
             nxt = []
-            for node, (f, thr, l0, l1, r0, r1) in zip(frontier, splits):
+            for node, split in zip(frontier, splits):
+                f, thr, l0, l1, r0, r1 = split[:6]
                 if f < 0:
                     continue
                 t, dep = self.nodes["tree"][node], self.nodes["depth"][node]
                 left = self._add(t, dep + 1, l0, l1)
                 right = self._add(t, dep + 1, r0, r1)
+                if len(split) > 6:
+                    self.ranges[left], self.ranges[right] = split[6], split[7]
                 self.nodes["feature"][node] = f
                 self.nodes["threshold"][node] = thr
                 self.nodes["left"][node] = left
@@ -299,51 +329,60 @@ class _Grower:
                             float(r0[i, f, bi]), float(r1[i, f, bi])))
             return res
 
-        merged = self.blocks.flatMap(partial).reduceByKey(lambda a, b: a + b).flatMap(choose).collect()
+        if n_chunks == 1:
+            merged = []
+            for item in combine_chunks(self.blocks.flatMap(partial), lambda a, b: a + b, 1).items():
+                merged += choose(item)
+        else:
+            merged = (self.blocks.flatMap(partial)
+                      .reduceByKey(lambda a, b: a + b, numPartitions=min(n_chunks, self.blocks.getNumPartitions() * 4))
+                      .flatMap(choose).collect())
         state.unpersist()
         by_node = {m[0]: m[1:] for m in merged}
         return [by_node.get(int(n), (-1, 0.0, 0, 0, 0, 0)) for n in frontier]
 
-    def _random_splits(self, frontier):
-        d = self.d
-        forest, pos = self._local_frontier(frontier)
-        chunk, n_chunks = self._chunking(len(frontier), d * 2)
-        state = self.sc.broadcast((forest, pos, self.groups, self.holds))
-        fr = np.asarray(frontier, dtype=np.int64)
+    def _root_ranges(self):
+        """Per tree, the minimum and maximum of every feature over its training rows."""
+        groups, holds, d, T = self.groups, self.holds, self.d, len(self.specs)
 
         def ranges(block):
-            forest, pos, groups, holds = state.value
             x, y, a = block
             w = _weights(a, groups, holds)
-            p = pos[forest.route(x)]
-            r, t = np.nonzero(w & (p >= 0))
-            if r.size == 0:
-                return []
-            local = p[r, t]
-            out = []
-            for c in np.unique(local // chunk):
-                sel = (local // chunk) == c
-                rr, ll = r[sel], local[sel] - c * chunk
-                lo = np.full((chunk, d), np.inf)
-                hi = np.full((chunk, d), -np.inf)
-                np.minimum.at(lo, ll, x[rr])
-                np.maximum.at(hi, ll, x[rr])
-                out.append((int(c), (lo, hi)))
-            return out
-
-        got = dict(
-            self.blocks.flatMap(ranges)
-            .reduceByKey(lambda a, b: (np.minimum(a[0], b[0]), np.maximum(a[1], b[1])))
-            .collect()
+            lo = np.full((T, d), np.inf)
+            hi = np.full((T, d), -np.inf)
+            for t in range(T):
+                if w[:, t].any():
+                    lo[t] = x[w[:, t]].min(0)
+                    hi[t] = x[w[:, t]].max(0)
+            return lo, hi
+
+        return self.blocks.map(ranges).treeAggregate(
+            (np.full((T, d), np.inf), np.full((T, d), -np.inf)),
+            lambda a, b: (np.minimum(a[0], b[0]), np.maximum(a[1], b[1])),
+            lambda a, b: (np.minimum(a[0], b[0]), np.maximum(a[1], b[1])),
         )
-        state.unpersist()
-        # Draw the candidate features and thresholds of every open node on the driver (model state).
+
+    def _random_splits(self, frontier):
+        """One pass: class counts and feature ranges on each side of every node's random candidates.
+
+        A node's candidates are drawn on the driver from its feature ranges
+        (known from its parent's pass): up to ``max_features`` features that
+        are not constant in the node, in random order, each with a threshold
+        uniform between its minimum and maximum. The pass returns, per node,
+        candidate and side, the class counts and the feature ranges, so the
+        chosen split also gives its children's ranges.
+        """
+        d = self.d
+        if not hasattr(self, "ranges"):
+            lo, hi = self._root_ranges()
+            self.ranges = {int(self.roots[t]): (lo[t], hi[t]) for t in range(len(self.specs))}
         k_feat = [s.max_features or max(1, int(math.sqrt(d))) for s in self.specs]
-        cand_f = np.full((len(fr), max(k_feat)), -1, dtype=np.int64)
-        cand_t = np.zeros((len(fr), max(k_feat)))
+        K = max(k_feat)
+        fr = np.asarray(frontier, dtype=np.int64)
+        cand_f = np.full((len(fr), K), -1, dtype=np.int64)
+        cand_t = np.zeros((len(fr), K))
         for i, node in enumerate(fr):
-            c, j = divmod(i, chunk)
-            lo, hi = got[c][0][j], got[c][1][j]
+            lo, hi = self.ranges[int(node)]
             t = self.nodes["tree"][node]
             rng = np.random.default_rng([self.specs[t].seed, t, int(node)])
             drawn = [f for f in rng.permutation(d) if lo[f] < hi[f]][: k_feat[t]]
@@ -351,7 +390,8 @@ class _Grower:
                 thr = rng.uniform(lo[f], hi[f])
                 cand_f[i, q] = f
                 cand_t[i, q] = lo[f] if thr >= hi[f] else thr
-        K = cand_f.shape[1]
+        forest, pos = self._local_frontier(frontier)
+        chunk, n_chunks = self._chunking(len(fr), K * 2 * (2 + 2 * d))
         state = self.sc.broadcast((forest, pos, self.groups, self.holds, cand_f, cand_t))
 
         def sides(block):
@@ -366,24 +406,35 @@ class _Grower:
             f = cand_f[local]
             xv = x[r[:, None], np.maximum(f, 0)]
             right = (xv > cand_t[local]).astype(np.int64)
-            key = ((local[:, None] * K + np.arange(K)[None, :]) * 2 + right) * 2 + y[r][:, None]
-            key = key[f >= 0]
+            cell = (local[:, None] * K + np.arange(K)[None, :]) * 2 + right
+            ok = f >= 0
+            cell, rows_, ys = cell[ok], np.broadcast_to(r[:, None], f.shape)[ok], np.broadcast_to(y[r][:, None], f.shape)[ok]
             out = []
-            chunk_of = key // (chunk * K * 4)
+            chunk_of = cell // (chunk * K * 2)
             for c in np.unique(chunk_of):
-                kk = key[chunk_of == c] - c * chunk * K * 4
-                out.append((int(c), np.bincount(kk, minlength=chunk * K * 4).astype(float)))
+                sel = chunk_of == c
+                cc = cell[sel] - c * chunk * K * 2
+                counts = np.bincount(cc * 2 + ys[sel], minlength=chunk * K * 4).astype(float)
+                lo = np.full((chunk * K * 2, d), np.inf)
+                hi = np.full((chunk * K * 2, d), -np.inf)
+                np.minimum.at(lo, cc, x[rows_[sel]])
+                np.maximum.at(hi, cc, x[rows_[sel]])
+                out.append((int(c), (counts, lo, hi)))
             return out
 
-        counts = dict(self.blocks.flatMap(sides).reduceByKey(lambda a, b: a + b).collect())
+        def merge(u, v):
+            return u[0] + v[0], np.minimum(u[1], v[1]), np.maximum(u[2], v[2])
+
+        got = combine_chunks(self.blocks.flatMap(sides), merge, n_chunks)
         state.unpersist()
         res = []
         for i, node in enumerate(fr):
             c, j = divmod(i, chunk)
-            if cand_f[i, 0] < 0 or c not in counts:
+            if cand_f[i, 0] < 0 or c not in got:
                 res.append((-1, 0.0, 0, 0, 0, 0))
                 continue
-            h = counts[c].reshape(chunk, K, 2, 2)[j]
+            counts, lo, hi = got[c]
+            h = counts.reshape(chunk, K, 2, 2)[j]
             best, best_imp = -1, np.inf
             for q in range(K):
                 if cand_f[i, q] < 0:
@@ -391,14 +442,16 @@ class _Grower:
                 (l0, l1), (r0, r1) = h[q]
                 if l0 + l1 == 0 or r0 + r1 == 0:
                     continue
-                imp = _gini_weighted(np.float64(l0), np.float64(l1), np.float64(r0), np.float64(r1))
+                imp = float(_gini_weighted(np.float64(l0), np.float64(l1), np.float64(r0), np.float64(r1)))
                 if imp < best_imp:
                     best, best_imp = q, imp
             if best < 0:
                 res.append((-1, 0.0, 0, 0, 0, 0))
                 continue
             (l0, l1), (r0, r1) = h[best]
-            res.append((int(cand_f[i, best]), float(cand_t[i, best]), l0, l1, r0, r1))
+            base = (j * K + best) * 2
+            res.append((int(cand_f[i, best]), float(cand_t[i, best]), l0, l1, r0, r1,
+                        (lo[base], hi[base]), (lo[base + 1], hi[base + 1])))
         return res
 
 
@@ -413,10 +466,17 @@ def grow_trees(blocks, specs: list[TreeSpec], d: int, edges: list[np.ndarray] |
 
 
 def forest_probability(df: DataFrame, forest: Forest, trees, d: int, features: str = "features",
-                       key: str = "patient_no", max_depth: int | None = None) -> DataFrame:
-    """(key, probability): the mean class-1 share of the leaves reached in ``trees``."""
+                       key: str = "patient_no", max_depth: int | None = None, out: str = "probability",
+                       keep=()) -> DataFrame:
+    """(key, *keep, out): the mean class-1 share of the leaves reached in ``trees``.
+
+    Rows are scored in Arrow batches with NumPy; the trees travel with the task.
+    """
     trees = np.asarray(trees, dtype=np.int64)
     share = forest.share()
+    keep = [c for c in keep if c != key]
+    fields = [df.schema[key], *[df.schema[c] for c in keep]]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + f", `{out}` double"
 
     def score(batches):
         for b in batches:
@@ -424,10 +484,14 @@ def forest_probability(df: DataFrame, forest: Forest, trees, d: int, features: s
                 continue
             x = np.stack(b[features].to_numpy()).astype(float).reshape(len(b), d)
             leaf = forest.route(x, trees, max_depth)
-            yield pd.DataFrame({key: b[key].to_numpy(), "probability": share[leaf].mean(axis=1)})
+            res = {key: b[key].to_numpy()}
+            for c in keep:
+                res[c] = b[c]
+            res[out] = share[leaf].mean(axis=1)
+            yield pd.DataFrame(res)
 
     ship_package(df.sparkSession)
-    return df.select(key, features).mapInPandas(score, f"{key} long, probability double")
+    return df.select(key, *dict.fromkeys([features, *keep])).mapInPandas(score, schema)
 
 
 def truncated_accuracy(blocks, forest: Forest, specs: list[TreeSpec], depths, evaluate_on=None) -> dict:

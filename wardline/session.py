@@ -9,10 +9,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "wardline") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "wardline",
+                  driver_memory: str = "8g") -> SparkSession:
     """A session with the settings the jobs are written for (AQE on, UTC, UI off)."""
     return (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -82,3 +84,14 @@ def ship_package(spark: SparkSession) -> None:
                             z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
             sc.addPyFile(archive)
     sc._wardline_shipped = True
+
+
+def cut_lineage(df):
+    """The DataFrame written to the shared checkpoint folder and read back, with a short plan.
+
+    Used where a plan would otherwise grow with every step (iterative jobs and
+    multi-stage estimators); a lost executor then recomputes from the
+    checkpoint, not from the source tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
