@@ -36,11 +36,12 @@ def _as_instant(c: str) -> Column:
 
 
 def read_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Readings landing in ``source_dir`` as a stream, with the schema of the files already there."""
-    schema = spark.read.parquet(source_dir).schema
+    """Readings landing anywhere under ``source_dir`` as a stream, with the schema of the files already there."""
+    schema = spark.read.option("recursiveFileLookup", "true").parquet(source_dir).schema
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("recursiveFileLookup", "true")
         .parquet(source_dir)
     )
 
