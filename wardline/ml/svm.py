@@ -59,11 +59,10 @@ def _pass(blocks, theta: np.ndarray, specs: list[SVMSpec]):
     holds = np.array([s.hold for s in specs])
     offsets = np.array([s.offset for s in specs])
     m, p = theta.shape
-    bt = blocks.context.broadcast(theta)
+    th = theta.copy()
 
     def part(block):
         x, y, a = block
-        th = bt.value
         s = np.where(y == 1, 1.0, -1.0)
         w = _weights(a, groups, holds)
         loss, grad, hess = np.zeros(m), np.zeros((m, p)), np.zeros((m, p, p))
@@ -86,9 +85,7 @@ def _pass(blocks, theta: np.ndarray, specs: list[SVMSpec]):
         return u[0] + v[0], u[1] + v[1], u[2] + v[2]
 
     zero = (np.zeros(m), np.zeros((m, p)), np.zeros((m, p, p)))
-    out = blocks.map(part).treeAggregate(zero, add, add, depth=2)
-    bt.unpersist()
-    return out
+    return blocks.map(part).treeAggregate(zero, add, add, depth=2)
 
 
 def fit_squared_hinge(blocks, specs: list[SVMSpec], d: int, max_iter: int = 60, tol: float = 1e-9) -> np.ndarray:
