@@ -417,8 +417,12 @@ class _Grower:
                 counts = np.bincount(cc * 2 + ys[sel], minlength=chunk * K * 4).astype(float)
                 lo = np.full((chunk * K * 2, d), np.inf)
                 hi = np.full((chunk * K * 2, d), -np.inf)
-                np.minimum.at(lo, cc, x[rows_[sel]])
-                np.maximum.at(hi, cc, x[rows_[sel]])
+                # per-cell minimum and maximum: sort the entries by cell and reduce each run
+                order = np.argsort(cc, kind="stable")
+                cs, xs = cc[order], x[rows_[sel][order]]
+                starts = np.flatnonzero(np.r_[True, cs[1:] != cs[:-1]])
+                lo[cs[starts]] = np.minimum.reduceat(xs, starts, axis=0)
+                hi[cs[starts]] = np.maximum.reduceat(xs, starts, axis=0)
                 out.append((int(c), (counts, lo, hi)))
             return out
 
