@@ -68,7 +68,7 @@ def _bucket(table: int, cells: np.ndarray) -> np.ndarray:
 
 
 def nearest(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 6, functions: int = 8, width: float = 2.5, visits: int = 30,
+    vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 8, functions: int = 8, width: float = 2.5, visits: int = 40,
     vector: str = "embedding", vec_id: str = "vec_id", seed: int = 7,
 ) -> DataFrame:
     """query_id, rank, vec_id and score of the ``k`` largest inner products found for each query, ties to the smaller vec_id.
@@ -77,8 +77,9 @@ def nearest(
     that are null, zero, of another length than most, or that hold null, NaN or
     infinite parts take no part, nor do rows with a null vec_id. Equal vectors are
     searched once and share their neighbours, of which only the k + 1 smallest ids
-    of each vector can matter. Vectors are scaled to the longest one and given one more part that makes them
-    equally long, so that the nearest are those of the largest product.
+    of each vector can matter. Vectors are scaled to the longest one and given one
+    more part that makes them equally long, so that the nearest are those of the
+    largest product.
 
     More ``tables`` and ``visits`` find more; more ``functions`` make buckets
     smaller, as larger collections need.

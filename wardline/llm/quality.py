@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from wardline.session import ship_package
 
-SLOTS = 1 << 17
+SLOTS = 1 << 20
 #: Labelled rows that the document classifier is fitted on, at most.
-SAMPLE_ROWS = 50_000
-#: Pages that a prior share is worth beside what was counted on a word, a path or a host.
-WORD_WEIGHT, SITE_WEIGHT = 5.0, 20.0
+SAMPLE_ROWS = 20_000
+#: Pages that the share of the level above is worth beside what was counted on a path or a host.
+SITE_WEIGHT = 20.0
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
@@ -35,84 +35,73 @@ def _slot(token: str) -> int:
 def features(text: str) -> np.ndarray:
     """Slots of the distinct lower-cased words and signs of a text, and of its layout in tenths."""
     tokens = _TOKEN.findall(text)
-    lower = {t.lower() for t in tokens}
-    n = max(1, len(tokens))
+    distinct = set(tokens)
+    lower, n = {t.lower() for t in distinct}, max(1, len(distinct))
     layout = (
-        f"distinct {10 * len(lower) // n}", f"upper {10 * sum(map(str.isupper, tokens)) // n}",
-        f"signs {10 * sum(not t[0].isalnum() for t in tokens) // n}", f"size {len(tokens).bit_length()}",
+        f"distinct {10 * n // max(1, len(tokens))}", f"upper {10 * sum(t.isupper() for t in distinct) // n}",
+        f"signs {10 * sum(not t[0].isalnum() for t in distinct) // n}", f"size {len(tokens).bit_length()}",
     )
-    return np.unique(np.fromiter(map(_slot, (*lower, *(f"\n{x}" for x in layout))), np.int64))
+    return np.unique(np.fromiter(map(_slot, (*lower, *(f"\n{x}" for x in layout))), np.int32))
 
 
-def train_classifier(docs: DataFrame, labels: DataFrame, label: str, sample_rows: int = SAMPLE_ROWS) -> dict:
-    """Log-odds that each slot of ``features`` lends to ``label`` being 1, and their scale.
+def train_classifier(docs: DataFrame, labels: DataFrame, label: str, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
+    """What each slot of ``features`` adds to the log-odds that ``label`` is 1; the last number is added to every text.
 
-    Fitted on at most ``sample_rows`` labelled documents, spread over all ids by a
-    hash. Three quarters of them count how many documents of each class have a
-    slot; the rest set slope and offset of the summed log-odds, as single words
-    are not independent. Null labels and texts take no part. If the sample lacks
-    a class, every text scores 0.
+    A logistic model with both classes weighted alike, fitted on at most
+    ``sample_rows`` labelled documents, spread over all ids by a hash. Only these
+    documents' slots reach the driver. Slots that fewer than three of them have,
+    or fewer than one in 500, count as 0. Null labels and texts take no part. If
+    the sample lacks a class, every text scores 0.
     """
     ship_package(docs.sparkSession)
-    spread = F.xxhash64(F.col("doc_id"), F.lit("sample"))
     sample = (
         labels.select("doc_id", F.col(label).cast("int").alias("y")).dropna().groupBy("doc_id").agg(F.min("y").alias("y"))
-        .orderBy(spread, "doc_id").limit(sample_rows).withColumn("held", F.pmod(spread, F.lit(4)) == 0)
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     )
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).dropna().join(F.broadcast(sample), "doc_id")
 
-    def count(batches):
-        total = np.zeros((2, SLOTS + 1), np.int64)
-        for batch in batches:
-            for text, y in zip(batch["text"], batch["y"], strict=True):
-                total[int(y > 0), features(text)] += 1
-                total[int(y > 0), SLOTS] += 1
-        for y in (0, 1):
-            slots = np.flatnonzero(total[y])
-            yield pd.DataFrame({"y": y, "slot": slots, "n": total[y, slots]})
-
-    counted = rows.where("not held").select("text", "y").mapInPandas(count, "y int, slot int, n long")
-    found = counted.groupBy("y", "slot").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros((2, SLOTS + 1))
-    table[found["y"], found["slot"]] = found["n"]
-    seen, total = table[:, :SLOTS], table[:, SLOTS]
-    if not total.all():
-        return {"weights": np.zeros(SLOTS, np.float32), "slope": 0.0, "offset": 0.0}
-    share = total[1] / total.sum()
-    positive = (seen[1] + WORD_WEIGHT * share) / (seen.sum(0) + WORD_WEIGHT)
-    model = {"weights": (np.log(positive / (1 - positive)) - np.log(share / (1 - share))).astype(np.float32), "slope": 1.0, "offset": 0.0}
-    held = rows.where("held").select("y", evidence(docs, model, "text").alias("x")).toPandas()
-    x, y = held["x"].to_numpy(float), (held["y"] > 0).to_numpy(float)
-    if 0 < y.sum() < len(y):
-        model["slope"], model["offset"] = _calibrate(x, y)
-        model["offset"] -= float(np.log(share / (1 - share)))
-    return model
-
-
-def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic fit with a small ridge, by Newton steps; the scale keeps far values finite."""
-    scale = max(float(np.abs(x).max()), 1.0)
-    a = np.stack([x / scale, np.ones_like(x)], 1)
-    w = np.zeros(2)
-    for _ in range(100):
-        p = 1 / (1 + np.exp(-np.clip(a @ w, -30, 30)))
-        step = np.linalg.solve(a.T * (p * (1 - p)) @ a + 1e-3 * np.eye(2), a.T @ (y - p) - 1e-3 * w)
-        w += step
-        if np.abs(step).max() < 1e-8:
-            break
-    return max(float(w[0]) / scale, 0.0), float(w[1])
-
-
-def evidence(docs: DataFrame, model: dict, text: str = "text") -> Column:
+    @F.pandas_udf("binary")
+    def slots(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: features(t).tobytes())
+
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).dropna().join(F.broadcast(sample), "doc_id")
+    found = rows.select("y", slots("text").alias("slots")).toPandas()
+    own = [np.frombuffer(x, np.int32) for x in found["slots"]]
+    return fit(own, (found["y"] > 0).to_numpy(float))
+
+
+def fit(documents: list[np.ndarray], y: np.ndarray, penalty: float = 1e-3, steps: int = 150) -> np.ndarray:
+    """Weights of a logistic model on the slots of some documents, by gradient steps with a size for each weight."""
+    weights = np.zeros(SLOTS + 1)
+    if not 0 < y.sum() < len(y):
+        return weights.astype(np.float32)
+    seen = np.bincount(np.concatenate(documents), minlength=SLOTS)
+    used = np.flatnonzero(seen >= max(3, len(documents) / 500))
+    place = np.full(SLOTS, -1)
+    place[used] = np.arange(len(used))
+    owner = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
+    slot = place[np.concatenate(documents)]
+    owner, slot = owner[slot >= 0], slot[slot >= 0]
+    balance = np.where(y > 0, 0.5 / y.mean(), 0.5 / (1 - y.mean())) / len(y)
+    w, squares = np.zeros(len(used) + 1), np.full(len(used) + 1, 1e-8)
+    for _ in range(steps):
+        odds = np.bincount(owner, w[slot], len(y)) + w[-1]
+        off = balance * (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - y)
+        slope = np.append(np.bincount(slot, off[owner], len(used)), off.sum()) + penalty * w
+        squares += slope * slope
+        w -= 0.15 * slope / np.sqrt(squares)
+    weights[used], weights[-1] = w[:-1], w[-1]
+    return weights.astype(np.float32)
+
+
+def evidence(docs: DataFrame, model: np.ndarray, text: str = "text") -> Column:
     """A double column: the log-odds that a whole text lends to the label. Null and empty texts lend what their layout does."""
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
-        m = shared.value
-        sums = np.array([m["weights"][features(t)].sum(dtype=float) for t in texts.fillna("")])
-        return pd.Series(sums * m["slope"] + m["offset"])
+        weights = shared.value
+        return texts.fillna("").map(lambda t: float(weights[features(t)].sum(dtype=float) + weights[-1])).astype(float)
 
     return scored(F.col(text).cast("string"))
 

@@ -10,7 +10,7 @@ from wardline.llm.url_filter import Rule
 
 URL_RULES = [Rule("org/", True), Rule("example.org/es/", False), Rule("example.org/en/1", False), Rule("com/fr/", True), Rule("com/de/", False)]
 #: Least chance of being good of a document that is kept.
-LEAST_CHANCE = 0.5
+LEAST_CHANCE = 0.75
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
