@@ -23,6 +23,11 @@ def line_words(line: Column) -> Column:
     return F.filter(F.split(line, "[ \\t\\r\\x0B\\f]+"), lambda w: w != "")
 
 
+def _short(word: Column) -> Column:
+    """Two bytes for a word. Equal lines of five words then agree in ten bytes or more."""
+    return (F.hash(word).bitwiseAND(F.lit(0xFFFF)) - 0x8000).cast("short")
+
+
 def _halves(words: Column) -> Column:
     """Keys of the first and the last half, for its own length and that of a line with one word less."""
     n = F.size(words)
@@ -30,12 +35,12 @@ def _halves(words: Column) -> Column:
     keys = F.flatten(F.transform(sizes, lambda h: F.array(
         F.xxhash64(F.lit("first"), F.slice(words, F.lit(1), h)), F.xxhash64(F.lit("last"), F.slice(words, n - h + 1, h))
     )))
-    return F.when(n >= LEAST_WORDS, keys).otherwise(F.array().cast("array<long>"))
+    return keys
 
 
 def _pair(i: Column, j: Column) -> Column:
-    """A hash of the words at two places of the column ``hashes``; places off either end count as 0."""
-    return F.xxhash64(F.coalesce(F.get("hashes", i), F.lit(0)), F.coalesce(F.get("hashes", j), F.lit(0)))
+    """A hash of the words at two places of the column ``hashes``; places off either end have a number of their own."""
+    return F.xxhash64(F.coalesce(F.get("hashes", i).cast("int"), F.lit(1 << 16)), F.coalesce(F.get("hashes", j).cast("int"), F.lit(1 << 16)))
 
 
 def _keyed(texts: DataFrame) -> DataFrame:
@@ -44,7 +49,7 @@ def _keyed(texts: DataFrame) -> DataFrame:
     The hash is the XOR of the hashes of all neighbouring words, so leaving a word
     out takes two pairs away and adds one, in constant time.
     """
-    hashed = texts.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    hashed = texts.withColumnRenamed("words", "hashes").withColumn("words", F.col("hashes"))
     pairs = F.transform(F.sequence(F.lit(0), F.size("words")), lambda i: _pair(i - 1, i))
     hashed = hashed.withColumn("whole", F.aggregate(pairs, F.lit(0).cast("long"), lambda x, p: x.bitwiseXOR(p)))
     rest = F.transform(F.sequence(F.lit(0), F.size("words") - 1), lambda i: (
@@ -74,14 +79,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     placed = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     every = placed.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     every = every.select(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "line_no").alias("place"), line_words(F.col("line")).alias("words"))
-    lines = cut_lineage(every.where(F.size("words") > 0).select("place", F.xxhash64("words", F.size("words")).alias("line"), _halves(F.col("words")).alias("halves")))
+    every = every.where(F.size("words") > 0).select("place", F.xxhash64("words", F.size("words")).alias("line"), F.transform("words", _short).alias("words"))
+    lines = cut_lineage(every)
 
-    distinct = lines.groupBy("line").agg(F.min(F.struct("place", "halves")).alias("first"), F.count("*").alias("copies"))
-    distinct = cut_lineage(distinct.select("line", "first.place", "first.halves", "copies"))
-    halves = distinct.select("line", "place", F.explode("halves").alias("half"))
+    distinct = cut_lineage(lines.groupBy("line").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.first(F.size("words")).alias("n")))
+    halves = lines.where(F.size("words") >= LEAST_WORDS).select("line", F.explode(_halves(F.col("words"))).alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a < b").select("half")
-    near = halves.join(shared, "half", "left_semi").select("line", "place").distinct()
-    texts = cut_lineage(every.join(near, "place").select("line", "place", "words"))
+    near = halves.join(shared, "half", "left_semi").select("line").distinct()
+    firsts = distinct.where(F.col("n") >= LEAST_WORDS).join(near, "line").select("place", "line")
+    texts = cut_lineage(lines.join(firsts.select("place"), "place").select("line", "place", "words"))
 
     # A line asks on the keys on which the lines one word away from it offer themselves.
     keyed = cut_lineage(_keyed(texts))

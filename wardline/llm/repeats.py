@@ -11,6 +11,8 @@ neighbours, and all but those of the first document are repeats.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 import zstandard
@@ -41,16 +43,20 @@ def _words(data: np.ndarray) -> np.ndarray:
     return out * np.uint64(0xBF58476D1CE4E5B9)
 
 
+@lru_cache(maxsize=4)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """2^bits powers of an odd factor and of its inverse, modulo 2^64."""
+    factors = np.array([[_FACTOR | 1], [pow(_FACTOR | 1, -1, 1 << 64)]], np.uint64).repeat(1 << bits, 1)
+    factors[:, 0] = 1
+    return tuple(np.cumprod(factors, axis=1))
+
+
 class Hashes:
     """Hashes of any stretch of the data from running sums, the same for equal bytes anywhere."""
 
     def __init__(self, words: np.ndarray):
-        power = np.full(len(words) + 1, _FACTOR | 1, np.uint64)
-        power[0] = 1
-        self.sums = np.append(np.uint64(0), np.cumsum(words * np.cumprod(power)[:-1], dtype=np.uint64))
-        back = np.full(len(words) + 1, pow(_FACTOR | 1, -1, 1 << 64), np.uint64)
-        back[0] = 1
-        self.back = np.cumprod(back)
+        power, self.back = _powers(len(words).bit_length())
+        self.sums = np.append(np.uint64(0), np.cumsum(words * power[: len(words)], dtype=np.uint64))
 
     def of(self, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
         """Of the stretches from ``start`` that cover ``size`` bytes, eight at least."""
@@ -104,29 +110,38 @@ def column_wise(rows: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray,
         order = np.argsort(transform, kind="stable")[np.count_nonzero(transform == 0) :]
         fresh = np.zeros(len(transform), bool)
         fresh[newest] = True
-        prefix = np.zeros(len(order), np.uint8)
-        same = transform[order[1:]] == transform[order[:-1]]
-        prefix[1:][same] = np.minimum(_least_between(common, order[:-1][same], order[1:][same]) + 1, length)
-        inserted = np.append(np.zeros(n, bool), fresh[order])
+        places = np.flatnonzero(fresh[order])
+        inserted = np.zeros(n + len(order), bool)
+        inserted[n + places] = True
+        prefix = np.zeros(len(inserted), np.uint8)
+        prefix[~inserted] = common
+        # Only the new suffixes and those that follow one have another neighbour than before.
+        moved = np.zeros(len(order) + 1, bool)
+        moved[places], moved[places + 1] = True, True
+        moved = np.flatnonzero(moved[:-1])
+        same = moved[moved > 0]
+        prefix[n + moved] = 0
+        same = same[transform[order[same]] == transform[order[same - 1]]]
+        prefix[n + same] = np.minimum(_least_between(common, order[same - 1], order[same]) + 1, length)
         owners, lengths = np.empty(len(inserted), np.int64), np.empty(len(inserted), np.int16)
         symbol = np.zeros(len(inserted), np.uint8)
-        owners[~inserted], owners[inserted] = owner, owner[order[fresh[order]]]
+        owners[~inserted], owners[inserted] = owner, owner[order[places]]
         lengths[~inserted], lengths[inserted] = size, j
         symbol[~inserted] = transform
-        transform, common, owner, size, newest = symbol, np.append(np.zeros(n, np.uint8), prefix), owners, lengths, np.flatnonzero(inserted)
+        transform, common, owner, size, newest = symbol, prefix, owners, lengths, np.flatnonzero(inserted)
     return owner, size, common
 
 
 def _least_between(values: np.ndarray, after: np.ndarray, upto: np.ndarray) -> np.ndarray:
-    """The least of values[after + 1 .. upto] for each pair, from minima over powers of two."""
-    span = upto - after
-    level = np.frexp(span)[1] - 1
-    out = np.empty(len(span), np.uint8)
-    for k in range(int(level.max(initial=-1)) + 1):
-        own = level == k
-        out[own] = np.minimum(values[after[own] + 1], values[upto[own] - (1 << k) + 1])
-        if 2 << k <= len(values):
-            values = np.minimum(values[: -(1 << k)], values[1 << k :])
+    """The least of values[after + 1 .. upto] for each pair.
+
+    reduceat also works out what lies between the ranges it is given; from the last
+    range to the first there is nothing between them.
+    """
+    last = np.argsort(-after)
+    ranges = np.stack([after[last] + 1, upto[last] + 1], 1).ravel()
+    out = np.empty(len(after), np.uint8)
+    out[last] = np.minimum.reduceat(np.append(values, np.uint8(0)), ranges)[::2] if len(ranges) else out
     return out
 
 
@@ -134,8 +149,8 @@ def _merged(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> pd.DataFrame
     """Ranges of each row that touch or overlap as one; sorted by row and start. A range is start * 2^32 + end."""
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (start[1:] > end[:-1])
-    first = np.flatnonzero(new)
-    return pd.DataFrame({"row": row[first], "range": start[first] << 32 | end[np.append(first[1:], len(row)) - 1]})
+    last = np.append(new[1:], True)[: len(row)]
+    return pd.DataFrame({"row": row[new], "range": start[new] << 32 | end[last]})
 
 
 def _pack(*columns: np.ndarray, data: bytes = b"") -> bytes:
@@ -167,7 +182,8 @@ def _send(block: list[tuple[int, int, int, bytes]], length: int, parts: int) ->
     first = np.empty(len(order), np.int64)
     first[order] = np.repeat(doc[piece[order[head]]], np.diff(np.append(head, len(order))))
     known = np.flatnonzero(first < doc[piece])
-    ranges = _merged(row[piece[known]], (begin := offset[piece[known]] + within[known]), begin + size[known])
+    begin = offset[piece[known]] + within[known]
+    ranges = _merged(row[piece[known]], begin, begin + size[known])
     part = (least % np.uint64(parts)).astype(np.int64)
     out = [(int(part[0]), len(ranges), True, _pack(ranges["row"].to_numpy(), ranges["range"].to_numpy()))] if len(ranges) else []
     asked = np.flatnonzero(first == doc[piece])
@@ -207,7 +223,7 @@ def _find(raw: bytes, at: np.ndarray, owner: np.ndarray, doc: np.ndarray, length
     """
     repeated = np.zeros(len(at), bool)
     value = Hashes(_words(np.frombuffer(raw + bytes(8), np.uint8))).of(at, length)
-    order = np.argsort(value, kind="stable")
+    order = np.argsort(value)
     group = np.flatnonzero(np.append(True, value[order][1:] != value[order][:-1]))
     docs = doc[owner[order]]
     several = np.minimum.reduceat(docs, group) != np.maximum.reduceat(docs, group)
@@ -248,9 +264,8 @@ def _find(raw: bytes, at: np.ndarray, owner: np.ndarray, doc: np.ndarray, length
     return repeated
 
 
-def _without(text: str, ranges: np.ndarray) -> tuple[int, int, int, bytes]:
+def _without(data: bytes, ranges: np.ndarray) -> tuple[int, int, int, bytes]:
     """Length in bytes, bytes removed, maximal removed runs, and what is left."""
-    data = text.encode("utf-8", "surrogatepass")
     spans: list[list[int]] = []
     for start, end in sorted((int(r) >> 32, int(r) & 0xFFFFFFFF) for r in ranges):
         if spans and start <= spans[-1][1]:
@@ -296,8 +311,12 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", doc_id
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def without(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
-        rows = [_without(t or "", () if r is None else r) for t, r in zip(texts, found, strict=True)]
+        rows = [_without(zstandard.decompress(t), () if r is None else r) for t, r in zip(texts, found, strict=True)]
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = placed.join(ranges.hint("shuffle_hash"), "row", "left")
-    return joined.select("doc_id", without("text", "ranges").alias("r")).select("doc_id", "r.*")
+    @F.pandas_udf("binary")
+    def packed(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: zstandard.compress((t or "").encode("utf-8", "surrogatepass"), 3))
+
+    joined = placed.select("row", "doc_id", packed("text").alias("packed")).join(ranges.hint("shuffle_hash"), "row", "left")
+    return joined.select("doc_id", without("packed", "ranges").alias("r")).select("doc_id", "r.*")
