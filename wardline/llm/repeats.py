@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from wardline.session import cut_lineage, ship_package
 
 SEED_BYTES = 12
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 #: Strings of one minimizer in a row that a segment holds at most; repetitive text would make endless ones.
 SEGMENT_STARTS = 64
 #: Texts whose suffixes are sorted at a time.
 SORTED_TEXTS = 50_000
 #: Bytes of text that a task takes the segments of.
-PART_BYTES = 2_000_000
+PART_BYTES = 1_000_000
 _FACTOR = 0x9E3779B97F4A7C15
 
 
