@@ -9,6 +9,7 @@ words of the item's question and answer.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
@@ -20,9 +21,9 @@ from wardline.llm.texts import slices
 from wardline.session import ship_package
 
 K1, B = 1.2, 0.75
-BLOCK = 16
+BLOCK = 4
 #: Items in one index. More items are searched in several passes, so that what is broadcast stays bounded.
-ITEMS_PER_PASS = 20_000
+ITEMS_PER_PASS = 2_000
 _WORD = re.compile(r"\w+")
 
 
@@ -69,44 +70,44 @@ class Index:
                 self.postings[t][0].append(at)
                 self.postings[t][1].append(w)
                 self.block_max[t, at // BLOCK] = max(self.block_max[t, at // BLOCK], w)
+        self.list_max = self.block_max.max(1, initial=0).tolist()
         self.longest = max((c[1] for c in counted), default=1)
 
-    def search(self, terms: list[int], blocks: set[int]) -> list[int]:
-        """Items of at least the score they need, among ``blocks``: WAND with block maxima.
+    def search(self, terms: list[int]) -> list[int]:
+        """Items of at least the score they need for a passage with these terms: WAND with block maxima.
 
-        The lists stand in order of their next item. The pivot is the first item at
-        which the list maxima could reach the score; it is scored only if the
-        maxima of its block can, too, and else the whole block is passed over.
+        Blocks whose maxima can't reach the score are passed over. In the others the
+        lists stand in order of their next item, and the pivot is the first item at
+        which the list maxima could reach the score; only pivots are scored.
         """
-        lists = [[self.postings[t][0], self.postings[t][1], 0, float(self.block_max[t].max()), self.block_max[t]] for t in terms]
+        least = 1 - 1e-5
+        blocks = np.flatnonzero(self.block_max[terms].sum(0) >= least).tolist()
+        lists = [[*self.postings[t], 0, self.list_max[t]] for t in terms] if blocks else []
         found = []
-        while lists:
-            lists.sort(key=lambda x: x[0][x[2]])
-            bound, pivot = 0.0, None
+        for block in blocks:
+            end = (block + 1) * BLOCK
             for x in lists:
-                bound += x[3]
-                if bound >= 1 - 1e-5:
-                    pivot = x[0][x[2]]
+                x[2] = bisect_left(x[0], block * BLOCK, x[2])
+            inside = [x for x in lists if x[2] < len(x[0]) and x[0][x[2]] < end]
+            while inside:
+                inside.sort(key=lambda x: x[0][x[2]])
+                bound, pivot = 0.0, None
+                for x in inside:
+                    bound += x[3]
+                    if bound >= least:
+                        pivot = x[0][x[2]]
+                        break
+                if pivot is None:
                     break
-            if pivot is None:
-                break
-            block = pivot // BLOCK
-            inside = [x for x in lists if x[0][x[2]] <= pivot]
-            if block in blocks and sum(float(x[4][block]) for x in inside) >= 1 - 1e-5:
+                score = 0.0
                 for x in inside:
-                    while x[2] < len(x[0]) and x[0][x[2]] < pivot:
+                    x[2] = bisect_left(x[0], pivot, x[2])
+                    if x[2] < len(x[0]) and x[0][x[2]] == pivot:
+                        score += x[1][x[2]]
                         x[2] += 1
-                hits = [x for x in inside if x[2] < len(x[0]) and x[0][x[2]] == pivot]
-                if sum(x[1][x[2]] for x in hits) >= 1:
+                if score >= 1:
                     found.append(pivot)
-                target = pivot + 1
-            else:
-                after = min((x[0][x[2]] for x in lists if x[0][x[2]] > pivot), default=(block + 1) * BLOCK)
-                target = min((block + 1) * BLOCK, after)
-            for x in inside:
-                while x[2] < len(x[0]) and x[0][x[2]] < target:
-                    x[2] += 1
-            lists = [x for x in lists if x[2] < len(x[0])]
+                inside = [x for x in inside if x[2] < len(x[0]) and x[0][x[2]] < end]
         return found
 
     def holds(self, item: int, words: list[str]) -> bool:
@@ -141,13 +142,12 @@ def _leaks(texts: list[str], index: Index) -> list[set[int]]:
     bounds = np.zeros((first[-1] + 1, index.block_max.shape[1]), np.float32)
     bounds[part[starts]] = np.add.reduceat(index.block_max[term], starts, axis=0)
     bounds[:-1] += bounds[1:].copy()
-    hopeful = bounds >= 1 - 1e-4
-    for p in np.flatnonzero(hopeful.any(1)).tolist():
+    for p in np.flatnonzero(bounds.max(1, initial=0) >= 1 - 1e-4).tolist():
         doc = int(np.searchsorted(first, p, side="right")) - 1
         at = (p - int(first[doc])) * step
         passage = words[doc][at : at + 2 * step] if at >= 0 else []
         terms = sorted({t for w in passage if (t := get(w)) is not None})
-        for item in index.search(terms, set(np.flatnonzero(hopeful[p]).tolist())):
+        for item in index.search(terms):
             if index.items[item][0] not in found[doc] and index.holds(item, passage):
                 found[doc].add(index.items[item][0])
     return found
