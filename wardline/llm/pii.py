@@ -128,7 +128,8 @@ def fit_span_classifier(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Of all vote patterns, the numbers of those that the span classifier takes for personal data.
 
     A logistic model on the kind and the votes is fitted to the chances that the
-    labelers' reliabilities give, weighted by how often a pattern was seen.
+    labelers' reliabilities give, weighted by how often a pattern was seen. A span
+    must also have more votes for it than against it.
     """
     numbers = np.arange(27 * len(KINDS))
     design = np.concatenate([np.eye(len(KINDS))[numbers // 27], *(np.eye(3)[numbers // 3**j % 3] for j in (2, 1, 0))], 1)
@@ -144,7 +145,8 @@ def fit_span_classifier(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
         w += step
         if np.abs(step).max() < 1e-8:
             break
-    return numbers[design @ w > 0]
+    cast = np.stack([numbers // 9 % 3, numbers // 3 % 3, numbers % 3])
+    return numbers[(design @ w > 0) & ((cast == 2).sum(0) > (cast == 0).sum(0))]
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
