@@ -202,8 +202,14 @@ def submission_export(spark: SparkSession, folder: str) -> DataFrame:
     filled = template.join(pred, KEY, "left").select(KEY, F.col("pred").cast("int").alias(LABEL), "_order")
     path = scratch_path(spark, "submission")
     csv_files.write_csv(filled, path, header=["No", "Target"], order_by="_order", line_sep="\r\n")
-    back = spark.read.schema("No long, Target int").option("header", True).option("lineSep", "\r\n").csv(path)
-    return back.select(F.col("No").alias(KEY), F.col("Target").alias(LABEL))
+    return read_answer_sheet(spark, path)
+
+
+def read_answer_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a written answer sheet. Only the first of its files has a header, so that is left out by its text."""
+    lines = spark.read.option("lineSep", "\r\n").text(path).where("value != 'No,Target'")
+    fields = F.split("value", ",")
+    return lines.select(fields[0].cast("long").alias(KEY), fields[1].try_cast("int").alias(LABEL))
 
 
 def toy_points(spark: SparkSession, folder: str) -> DataFrame:
