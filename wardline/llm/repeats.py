@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wardline.session import cut_lineage, ship_package
 
-SEED_BYTES = 12
+SEED_BYTES = 10
 BLOCK_BYTES = 2_000_000
 #: Strings of one minimizer in a row that a segment holds at most; repetitive text would make endless ones.
 SEGMENT_STARTS = 64
