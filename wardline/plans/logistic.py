@@ -197,14 +197,18 @@ def apply_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 def submission_export(spark: SparkSession, folder: str) -> DataFrame:
     """Fill the answer sheet with the job's labels, write it as CSV, and read the written rows back."""
-    template = tables.submission_template(spark, folder).withColumn("_order", F.monotonically_increasing_id())
-    pred = logistic_job(spark, folder).select(KEY, F.col("prediction").alias("pred"))
-    filled = template.join(pred, KEY, "left").select(KEY, F.col("pred").cast("int").alias(LABEL), "_order")
     path = scratch_path(spark, "submission")
-    csv_files.write_csv(filled, path, header=["No", "Target"], order_by="_order", line_sep="\r\n")
+    fill_answer_sheet(tables.submission_template(spark, folder), logistic_job(spark, folder), path)
     return read_answer_sheet(spark, path)
 
 
+def fill_answer_sheet(template: DataFrame, scored: DataFrame, path: str) -> None:
+    """Write the template's patients, in its order, with their predictions; patients without one get an empty field."""
+    ordered = template.withColumn("_order", F.monotonically_increasing_id())
+    filled = ordered.join(scored.select(KEY, F.col("prediction").alias("pred")), KEY, "left").select(KEY, F.col("pred").cast("int").alias(LABEL), "_order")
+    csv_files.write_csv(filled, path, header=["No", "Target"], order_by="_order", line_sep="\r\n")
+
+
 def read_answer_sheet(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a written answer sheet. Only the first of its files has a header, so that is left out by its text."""
     lines = spark.read.option("lineSep", "\r\n").text(path).where("value != 'No,Target'")

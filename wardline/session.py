@@ -47,7 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-    return root
+    return configured or sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
