@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duck
+from wardline.ml.naive_bayes import fit_gaussian_nb
 from wardline.plans import compare, ensemble, incremental, reference
+from wardline.sources import tables
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
@@ -83,3 +85,16 @@ def test_ensemble_job_laws(spark, small):
     assert ev["test_rows"] == math.ceil(0.2 * st.rows.count())
     cv = ensemble.cross_validate_ensemble(spark, small).collect()
     assert len(cv) == 20 and {r["model"] for r in cv} == {"random_forest", "extra_trees", "kernel_svm", "soft_vote"}
+
+
+@pytest.mark.parametrize("family", compare.FAMILIES)
+def test_saved_models_score_as_the_fitted_ones(spark, small, family):
+    st = compare.state(spark, small)
+    path = compare.save_model(st, family)
+    got = compare.score_saved(tables.scoring_patients(spark, small), tables.vitals(spark, small), path).collect()
+    if family == "gaussian_nb":
+        expected = fit_gaussian_nb(st.rows, len(st.kept)).transform(st.scoring_rows())
+    else:
+        expected = getattr(compare, family)(spark, small)
+    assert {(r["patient_no"], r["prediction"]) for r in got} == {(r["patient_no"], r["prediction"]) for r in expected.collect()}
+    assert {r["family"] for r in got} == {family}

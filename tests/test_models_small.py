@@ -103,7 +103,7 @@ def test_best_split_trees_match_brute_force(spark):
     specs = [trees.TreeSpec(hold=-2, min_leaf=m, max_depth=6) for m in (1, 3)]
     specs.append(trees.TreeSpec(hold=1, min_leaf=2, max_depth=6))
     blocks = trees.cache_blocks(df, 3, 1)
-    forest = trees.grow_trees(blocks, specs, 3, edges)
+    forest = trees.grow_trees(blocks, specs, 3, [edges])
     for t, (m, rows_used) in enumerate([(1, slice(None)), (3, slice(None)), (2, folds != 1)]):
         brute = _brute_tree(x[rows_used], y[rows_used], edges, m, 0, 6)
         leaf = forest.route(x, [t])[:, 0]
@@ -111,7 +111,7 @@ def test_best_split_trees_match_brute_force(spark):
         expected = np.array([_brute_predict(brute, r) for r in x])
         assert np.allclose(got, expected), t
     # a tree stopped at depth 2 predicts as a tree grown with depth limit 2
-    shallow = trees.grow_trees(blocks, [trees.TreeSpec(hold=-2, min_leaf=1, max_depth=2)], 3, edges)
+    shallow = trees.grow_trees(blocks, [trees.TreeSpec(hold=-2, min_leaf=1, max_depth=2)], 3, [edges])
     assert np.allclose(forest.share()[forest.route(x, [0], 2)[:, 0]], shallow.share()[shallow.route(x)[:, 0]])
 
 
@@ -222,3 +222,14 @@ def test_random_fourier_features_approximate_the_kernel(spark, gamma):
     z = np.array([r["features"] for r in fmap.transform(df).orderBy("patient_no").collect()])
     exact = np.exp(-gamma * ((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
     assert np.abs(z @ z.T - exact).max() < 0.1
+
+
+def test_thresholds_ignore_held_out_rows(spark):
+    rng = np.random.default_rng(8)
+    x, y = rng.normal(size=(200, 2)), (rng.random(200) < 0.5).astype(int)
+    fold = np.arange(200) % 5
+    moved = np.where(fold[:, None] == 3, x * 100 + 7, x)
+    first, second = (trees.training_edges(_rows(spark, v, y, fold[:, None]), 2, 32, [(0, 3), (0, -2)]) for v in (x, moved))
+    assert all(np.array_equal(a, b) for a, b in zip(first[0], second[0], strict=True))
+    assert not np.array_equal(first[1][0], second[1][0])
+    assert set(first[0][0]) <= set(x[fold != 3, 0])

@@ -60,6 +60,7 @@ class TreeSpec:
     mode: str = "best"  # "best": Gini over binned thresholds; "random": one random threshold per drawn feature
     max_features: int | None = None  # features drawn per node in random mode
     seed: int = 0
+    edges: int = 0  # which of the given sets of thresholds it chooses from
 
 
 @dataclass
@@ -99,6 +100,22 @@ class Forest:
             nxt = np.where(xv <= self.threshold[cur], self.left[cur], self.right[cur])
             cur = np.where(active, nxt, cur)
 
+    def single(self, tree: int, max_depth: int) -> Forest:
+        """One tree by itself, cut at ``max_depth``."""
+        levels = [self.roots[[tree]]]
+        while True:
+            inner = levels[-1][(self.feature[levels[-1]] >= 0) & (self.depth[levels[-1]] < max_depth)]
+            if not len(inner):
+                break
+            levels.append(np.concatenate([self.left[inner], self.right[inner]]))
+        nodes = np.concatenate(levels)
+        place = np.full(self.size + 1, -1)
+        place[nodes] = np.arange(len(nodes))
+        grows = (self.feature[nodes] >= 0) & (self.depth[nodes] < max_depth)
+        left, right = (np.where(grows, place[side[nodes]], -1) for side in (self.left, self.right))
+        return Forest(np.where(grows, self.feature[nodes], -1), self.threshold[nodes], left, right,
+                      self.n0[nodes], self.n1[nodes], self.depth[nodes], np.zeros(1, np.int64))
+
 
 def _gini_weighted(a0, a1, b0, b1):
     """Weighted Gini impurity of two sides (counts), times the total count."""
@@ -162,27 +179,26 @@ def _weights(a: np.ndarray, groups: np.ndarray, holds: np.ndarray) -> np.ndarray
     return (v >= 0) & (v != holds[None, :])
 
 
-def bin_edges(rows: DataFrame, d: int, max_bins: int, features: str = "features") -> list[np.ndarray]:
-    """Candidate thresholds per feature: distinct quantiles of the rows (at most max_bins - 1)."""
-    probs = [i / max_bins for i in range(1, max_bins)]
-    cols = [F.col(features)[j].alias(f"f{j}") for j in range(d)]
-    flat = rows.select(*cols)
-    qs = flat.approxQuantile([f"f{j}" for j in range(d)], probs, 0.001) if d else []
-    mins = flat.agg(*[F.min(f"f{j}") for j in range(d)]).first() if d else []
-    edges = []
-    for j in range(d):
-        vals = sorted(set(qs[j]) | ({mins[j]} if mins[j] is not None else set()))
-        edges.append(np.asarray(vals, dtype=float))
-    return edges
+def training_edges(rows: DataFrame, d: int, max_bins: int, parts: list[tuple[int, int]], features: str = "features") -> list[list[np.ndarray]]:
+    """Candidate thresholds (max_bins quantiles at most) of each (group, hold), from the rows that its trees are fitted on."""
+    probs = F.array(*[F.lit(i / max_bins) for i in range(max_bins)])
+    fold = F.col("assign")
+    used = F.array(*[F.when((fold[g] >= 0) & (fold[g] != h), F.lit(i)) for i, (g, h) in enumerate(parts)])
+    aggs = [F.percentile_approx(F.col("x")[j], probs, F.lit(1000)).alias(f"f{j}") for j in range(d)]
+    spread = rows.select(F.col(features).alias("x"), F.explode(F.array_compact(used)).alias("part"))
+    found = {r["part"]: r for r in spread.groupBy("part").agg(F.count(F.lit(1)), *aggs).collect()}
+    none = np.zeros(0)
+    return [[np.unique(found[i][f"f{j}"]).astype(float) if i in found else none for j in range(d)] for i in range(len(parts))]
 
 
 class _Grower:
-    def __init__(self, blocks, specs: list[TreeSpec], d: int, n_bins_edges=None):
+    def __init__(self, blocks, specs: list[TreeSpec], d: int, edges=None):
         self.blocks = blocks
         self.sc = blocks.context
         self.specs = specs
         self.d = d
-        self.edges = n_bins_edges
+        self.edges = edges
+        self.edge_set = np.array([s.edges for s in specs], dtype=np.int64)
         T = len(specs)
         self.groups = np.array([s.group for s in specs], dtype=np.int64)
         self.holds = np.array([s.hold for s in specs], dtype=np.int64)
@@ -267,7 +283,8 @@ class _Grower:
 
     def _best_splits(self, frontier):
         d, edges = self.d, self.edges
-        nb = max(len(e) for e in edges) + 1
+        nb = max(len(e) for own in edges for e in own) + 1
+        edge_set = self.edge_set
         forest, pos = self._local_frontier(frontier)
         tree_of = np.asarray(self.nodes["tree"], dtype=np.int64)
         min_leaf_node = self.min_leaf[tree_of]
@@ -284,18 +301,21 @@ class _Grower:
             r, t = np.nonzero(w & (p >= 0))
             if r.size == 0:
                 return []
-            bins = np.stack([np.searchsorted(edges[j], x[:, j], side="left") for j in range(d)], axis=1)
+            bins = np.empty((len(edges), len(x), d), np.int16)
+            for s in np.unique(edge_set[t]):
+                for j in range(d):
+                    bins[s, :, j] = np.searchsorted(edges[s][j], x[:, j], side="left")
             local = p[r, t]
             out = []
             order = np.argsort(local, kind="stable")
-            r, local = r[order], local[order]
+            r, local, own = r[order], local[order], edge_set[t[order]]
             cuts = np.searchsorted(local, np.arange(0, len(fr) + chunk, chunk))
             for c in range(n_chunks):
                 lo, hi = cuts[c], cuts[c + 1]
                 if lo == hi:
                     continue
                 rr, ll = r[lo:hi], local[lo:hi] - c * chunk
-                key = ((ll[:, None] * d + np.arange(d)[None, :]) * nb + bins[rr]) * 2 + y[rr][:, None]
+                key = ((ll[:, None] * d + np.arange(d)[None, :]) * nb + bins[own[lo:hi], rr]) * 2 + y[rr][:, None]
                 hist = np.bincount(key.ravel(), minlength=chunk * d * nb * 2).astype(float)
                 out.append((c, hist))
             return out
@@ -325,7 +345,7 @@ class _Grower:
                     res.append((int(nodes[i]), -1, 0.0, 0, 0, 0, 0))
                     continue
                 f, bi = divmod(int(b), nb)
-                res.append((int(nodes[i]), f, float(edges[f][bi]), float(l0[i, f, bi]), float(l1[i, f, bi]),
+                res.append((int(nodes[i]), f, float(edges[edge_set[tree_of[nodes[i]]]][f][bi]), float(l0[i, f, bi]), float(l1[i, f, bi]),
                             float(r0[i, f, bi]), float(r1[i, f, bi])))
             return res
 
@@ -459,7 +479,7 @@ class _Grower:
         return res
 
 
-def grow_trees(blocks, specs: list[TreeSpec], d: int, edges: list[np.ndarray] | None = None) -> Forest:
+def grow_trees(blocks, specs: list[TreeSpec], d: int, edges: list[list[np.ndarray]] | None = None) -> Forest:
     """Grow every tree of ``specs`` together; all specs share one mode."""
     modes = {s.mode for s in specs}
     if len(modes) != 1:

@@ -20,7 +20,7 @@ from wardline.operators.selection import SWEEP_THRESHOLDS
 from wardline.plans import evaluate, prepare
 from wardline.schema import KEY, LABEL, NUMERIC_FEATURES
 from wardline.session import scratch_path
-from wardline.sources import csv_files, tables
+from wardline.sources import csv_files, saved, tables
 
 ITERATIONS = 1000
 FOLDS = 5
@@ -112,7 +112,7 @@ class LogisticState:
 
 
 def state(spark: SparkSession, folder: str) -> LogisticState:
-    key = (spark.sparkContext.applicationId, folder)
+    key = (spark.sparkContext.applicationId, folder, saved.digest(tables.patients(spark, folder), tables.vitals(spark, folder)))
     if key not in _STATE:
         _STATE[key] = LogisticState(spark, folder, ITERATIONS)
     return _STATE[key]
@@ -232,7 +232,7 @@ def toy_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toy_fit(spark: SparkSession, folder: str):
-    key = (spark.sparkContext.applicationId, folder, "toy")
+    key = (spark.sparkContext.applicationId, folder, "toy", saved.digest(tables.patients(spark, folder), tables.vitals(spark, folder)))
     if key not in _STATE:
         pts = toy_points(spark, folder)
         rows = lr.prepare_rows(pts)

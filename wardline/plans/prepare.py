@@ -109,10 +109,6 @@ def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return featurize.vectors(frame, layout)
 
 
-def _raw_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return tokens.distinct_patients(tables.patients(spark, folder))
-
-
 def encode_exact(spark: SparkSession, folder: str) -> DataFrame:
     from wardline.operators.encode import collect_tokens, encode_long
 
