@@ -93,6 +93,11 @@ def test_lines_match_a_comparison_of_all_pairs(stored):
     assert left[99] is None and left[100] == " \n"
 
 
+def test_lines_that_differ_in_two_words_stay(stored):
+    rows = [(d, "\n".join(f"entry {d}x{i} of the list {i}y{d} ends" for i in range(100))) for d in range(40)]
+    assert lines.repeated_lines(stored(rows)).count() == 0
+
+
 def test_simhash_groups_match_all_pairs(stored):
     rows = [(d, t) for d, t in _texts(4, vocabulary=5) if d is not None]
     rows = [(i, t) for i, (_, t) in enumerate([*rows, *rows[:5], (0, LONG)])]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.session import cut_lineage
+from wardline.session import scratch_path
 
 #: Shorter lines repeat only equal ones: with few words, one is most of the line.
 LEAST_WORDS = 5
@@ -23,9 +23,11 @@ def line_words(line: Column) -> Column:
     return F.filter(F.split(line, "[ \\t\\r\\x0B\\f]+"), lambda w: w != "")
 
 
-def _short(word: Column) -> Column:
-    """Two bytes for a word. Equal lines of five words then agree in ten bytes or more."""
-    return (F.hash(word).bitwiseAND(F.lit(0xFFFF)) - 0x8000).cast("short")
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """The table written under the shared checkpoint folder and read again, so that later steps read only the columns they need."""
+    path = scratch_path(table.sparkSession, name)
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.parquet(path)
 
 
 def _halves(words: Column) -> Column:
@@ -40,7 +42,7 @@ def _halves(words: Column) -> Column:
 
 def _pair(i: Column, j: Column) -> Column:
     """A hash of the words at two places of the column ``hashes``; places off either end have a number of their own."""
-    return F.xxhash64(F.coalesce(F.get("hashes", i).cast("int"), F.lit(1 << 16)), F.coalesce(F.get("hashes", j).cast("int"), F.lit(1 << 16)))
+    return F.xxhash64(F.coalesce(F.get("hashes", i), F.lit(0)), F.coalesce(F.get("hashes", j), F.lit(0)))
 
 
 def _keyed(texts: DataFrame) -> DataFrame:
@@ -49,13 +51,13 @@ def _keyed(texts: DataFrame) -> DataFrame:
     The hash is the XOR of the hashes of all neighbouring words, so leaving a word
     out takes two pairs away and adds one, in constant time.
     """
-    hashed = texts.withColumnRenamed("words", "hashes").withColumn("words", F.col("hashes"))
-    pairs = F.transform(F.sequence(F.lit(0), F.size("words")), lambda i: _pair(i - 1, i))
+    hashed = texts.select("line", "place", F.transform(F.split("words", " "), lambda w: F.xxhash64(w)).alias("hashes"))
+    pairs = F.transform(F.sequence(F.lit(0), F.size("hashes")), lambda i: _pair(i - 1, i))
     hashed = hashed.withColumn("whole", F.aggregate(pairs, F.lit(0).cast("long"), lambda x, p: x.bitwiseXOR(p)))
-    rest = F.transform(F.sequence(F.lit(0), F.size("words") - 1), lambda i: (
+    rest = F.transform(F.sequence(F.lit(0), F.size("hashes") - 1), lambda i: (
         F.col("whole").bitwiseXOR(_pair(i - 1, i)).bitwiseXOR(_pair(i, i + 1)).bitwiseXOR(_pair(i - 1, i + 1))
     ))
-    return hashed.select("line", "place", F.size("words").alias("n"), "whole", F.posexplode(rest).alias("i", "rest"))
+    return hashed.select("line", "place", F.size("hashes").alias("n"), "whole", F.posexplode(rest).alias("i", "rest"))
 
 
 def _within_one_word(a: Column, b: Column) -> Column:
@@ -79,18 +81,20 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     placed = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     every = placed.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     every = every.select(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "line_no").alias("place"), line_words(F.col("line")).alias("words"))
-    every = every.where(F.size("words") > 0).select("place", F.xxhash64("words", F.size("words")).alias("line"), F.transform("words", _short).alias("words"))
-    lines = cut_lineage(every)
+    lines = _stored(every.where(F.size("words") > 0).select(
+        "place", F.xxhash64("words", F.size("words")).alias("line"), F.size("words").alias("n"), F.array_join("words", " ").alias("words")
+    ), "lines")
 
-    distinct = cut_lineage(lines.groupBy("line").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.first(F.size("words")).alias("n")))
-    halves = lines.where(F.size("words") >= LEAST_WORDS).select("line", F.explode(_halves(F.col("words"))).alias("half"))
+    distinct = _stored(lines.groupBy("line").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.first("n").alias("n")), "distinct-lines")
+    long = lines.where(F.col("n") >= LEAST_WORDS)
+    halves = long.select("line", F.explode(_halves(F.split("words", " "))).alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a < b").select("half")
     near = halves.join(shared, "half", "left_semi").select("line").distinct()
-    firsts = distinct.where(F.col("n") >= LEAST_WORDS).join(near, "line").select("place", "line")
-    texts = cut_lineage(lines.join(firsts.select("place"), "place").select("line", "place", "words"))
+    firsts = distinct.where(F.col("n") >= LEAST_WORDS).join(near, "line").select("place")
+    texts = _stored(long.join(firsts, "place").select("line", "place", "words"), "near-lines")
 
     # A line asks on the keys on which the lines one word away from it offer themselves.
-    keyed = cut_lineage(_keyed(texts))
+    keyed = _stored(_keyed(texts), "line-keys")
     once = keyed.where("i = 0")
     changed = F.xxhash64(F.lit("changed"), "n", "i", "rest")
     whole, less = F.xxhash64(F.lit("whole"), "n", "whole"), F.xxhash64(F.lit("whole"), F.col("n") - 1, "rest")
@@ -100,7 +104,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     asks = row(keyed, changed).union(row(keyed, less)).union(row(once, longer))
     earliest = offers.groupBy("key").agg(F.min(F.struct("place", "line")).alias("of"))
     pairs = asks.join(earliest, "key").where("of.place < place").groupBy("line").agg(F.min("of").alias("of"))
-    words = texts.select("line", "words")
+    words = texts.select("line", F.split("words", " ").alias("words"))
     checked = (
         pairs.join(words, "line").select("line", "of", F.col("words").alias("own"))
         .join(words.select(F.col("line").alias("other"), "words"), F.col("of.line") == F.col("other"))
