@@ -19,8 +19,9 @@ LEAST_WORDS = 5
 
 
 def line_words(line: Column) -> Column:
-    """The words of a line between ASCII white space."""
-    return F.filter(F.split(line, "[ \\t\\r\\x0B\\f]+"), lambda w: w != "")
+    """The words of a line between ASCII white space, with one space between them."""
+    plain = F.when(line.rlike("[\\t\\r\\x0B\\f]|  "), F.regexp_replace(line, "[ \\t\\r\\x0B\\f]+", " ")).otherwise(line)
+    return F.trim(plain)
 
 
 def _stored(table: DataFrame, name: str) -> DataFrame:
@@ -30,14 +31,12 @@ def _stored(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
-def _halves(words: Column) -> Column:
-    """Keys of the first and the last half, for its own length and that of a line with one word less."""
-    n = F.size(words)
-    sizes = F.array_distinct(F.array(F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")))
-    keys = F.flatten(F.transform(sizes, lambda h: F.array(
-        F.xxhash64(F.lit("first"), F.slice(words, F.lit(1), h)), F.xxhash64(F.lit("last"), F.slice(words, n - h + 1, h))
-    )))
-    return keys
+def _halves(words: Column, n: Column) -> Column:
+    """Keys of the first and the last half of n words, for its own length and that of a line with one word less."""
+    part = lambda size: F.call_function("substring_index", words, F.lit(" "), size.cast("int"))
+    keys = lambda h: (F.xxhash64(F.lit("first"), part(h)), F.xxhash64(F.lit("last"), part(-h)))
+    half, less = F.floor(n / 2), F.floor((n - 1) / 2)
+    return F.when(half == less, F.array(*keys(half))).otherwise(F.array(*keys(half), *keys(less)))
 
 
 def _pair(i: Column, j: Column) -> Column:
@@ -81,13 +80,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     placed = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     every = placed.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     every = every.select(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "line_no").alias("place"), line_words(F.col("line")).alias("words"))
-    lines = _stored(every.where(F.size("words") > 0).select(
-        "place", F.xxhash64("words", F.size("words")).alias("line"), F.size("words").alias("n"), F.array_join("words", " ").alias("words")
-    ), "lines")
+    spaces = F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" "), F.lit("")))
+    lines = _stored(every.where("words != ''").select("place", F.xxhash64("words").alias("line"), (spaces + 1).alias("n"), "words"), "lines")
 
     distinct = _stored(lines.groupBy("line").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.first("n").alias("n")), "distinct-lines")
     long = lines.where(F.col("n") >= LEAST_WORDS)
-    halves = long.select("line", F.explode(_halves(F.split("words", " "))).alias("half"))
+    halves = long.select("line", F.explode(_halves(F.col("words"), F.col("n"))).alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a < b").select("half")
     near = halves.join(shared, "half", "left_semi").select("line").distinct()
     firsts = distinct.where(F.col("n") >= LEAST_WORDS).join(near, "line").select("place")
