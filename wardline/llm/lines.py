@@ -97,14 +97,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     changed = F.xxhash64(F.lit("changed"), "n", "i", "rest")
     whole, less = F.xxhash64(F.lit("whole"), "n", "whole"), F.xxhash64(F.lit("whole"), F.col("n") - 1, "rest")
     longer, shorter = F.xxhash64(F.lit("less"), "n", "whole"), F.xxhash64(F.lit("less"), F.col("n") - 1, "rest")
-    row = lambda df, key: df.select("line", "place", key.alias("key"))
-    offers = row(keyed, changed).union(row(keyed, shorter)).union(row(once, whole))
-    asks = row(keyed, changed).union(row(keyed, less)).union(row(once, longer))
+    offer = lambda df, key: df.select("line", "place", key.alias("key"))
+    ask = lambda df, key: df.select("line", key.alias("key"))
+    offers = offer(keyed, changed).union(offer(keyed, shorter)).union(offer(once, whole))
+    asks = ask(keyed, changed).union(ask(keyed, less)).union(ask(once, longer))
     earliest = offers.groupBy("key").agg(F.min(F.struct("place", "line")).alias("of"))
-    pairs = asks.join(earliest, "key").where("of.place < place").groupBy("line").agg(F.min("of").alias("of"))
-    words = texts.select("line", F.split("words", " ").alias("words"))
+    pairs = asks.join(earliest, "key").where("of.line != line").groupBy("line").agg(F.min("of").alias("of"))
+    words = texts.select("line", "place", F.split("words", " ").alias("words"))
     checked = (
-        pairs.join(words, "line").select("line", "of", F.col("words").alias("own"))
+        pairs.join(words, "line").where("of.place < place").select("line", "of", F.col("words").alias("own"))
         .join(words.select(F.col("line").alias("other"), "words"), F.col("of.line") == F.col("other"))
         .where(_within_one_word(F.col("own"), F.col("words"))).select("line", F.col("of.place").alias("near"))
     )
