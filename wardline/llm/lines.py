@@ -76,6 +76,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     the same but for one word changed, added or left out. Earlier is the smaller
     doc_id, then the row and the line; null ids come last. Blank lines never
     repeat. ``row`` is the row's place in the table, which must be read from files.
+    Equal lines are told by a 64-bit hash, lines one word apart by their words.
     """
     placed = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     every = placed.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
