@@ -175,6 +175,18 @@ def test_leaks_are_found_whole_and_clean_texts_stay(spark, stored):
     assert {r.doc_id: r.leaks for r in found.collect()} == {i: [i] for i in range(10)} | {20: [], 21: [], 22: [], 23: []}
 
 
+def test_leaks_with_a_word_changed_in_the_last_sentence_are_found(spark, stored):
+    rng = random.Random(11)
+    text = lambda n: " ".join("".join(rng.choice("aeioubcd") for _ in range(4)) for _ in range(n))
+    items = [(i, text(30), text(6)) for i in range(6)]
+    benchmark = spark.createDataFrame([(i, f"{start}. {end}.") for i, start, end in items], "item_id long, text string")
+    changed = lambda end, at: " ".join("other" if j == at else w for j, w in enumerate(end.split()))
+    docs = [(i, f"{text(100)} {start}. {changed(end, i)}. {text(100)}") for i, start, end in items]
+    half = (6, f"{text(50)} {' '.join(items[0][1].split()[:20])} {text(50)}")
+    found = decontaminate.find_leaks(stored([*docs, half]), benchmark)
+    assert {r.doc_id: r.leaks for r in found.collect()} == {i: [i] for i in range(6)} | {6: []}
+
+
 def test_packing_holds_every_word_once(stored):
     rows = [(i, " ".join(f"d{i}w{j}" for j in range(n))) for i, n in enumerate([1, 700, 5000, 30, 0, 511, 512, 4095, 4096, 90])]
     packed = packing.pack_documents(stored([*rows, (50, None)]), lengths=(512, 1024, 4096)).collect()

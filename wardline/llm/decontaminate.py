@@ -32,8 +32,8 @@ def _shingles(words: list[str], size: int) -> set[tuple[str, ...]]:
 
 
 def question_and_answer(text: str) -> tuple[str, str]:
-    """What stands up to the first question mark, or else all but the last sentence, and the rest."""
-    at = text.find("?") + 1 or max((m.end() for m in re.finditer(r"[.!]\s", text.rstrip())), default=0)
+    """What stands up to the first question mark, and the rest. A text without a question, or with nothing else, is one part."""
+    at = text.find("?") + 1
     return (text[:at], text[at:]) if _WORD.search(text, 0, at) and _WORD.search(text, at) else (text, "")
 
 
@@ -167,8 +167,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, similarity
     """``docs`` with the added column leaks: the sorted ids of the benchmark items each document holds.
 
     An item is held if one passage has at least ``similarity`` of the shingles of
-    ``words`` words of its question, and as much of its answer. Parts with fewer
-    words count as one shingle. Case and punctuation don't count. Texts that are
+    ``words`` words of its question, and as much of its answer; an item without a
+    question mark counts as a whole. Parts with fewer words count as one shingle. Case and punctuation don't count. Texts that are
     null or empty hold nothing, and items without a word are never held. Repeated
     items and ties are all named. A column named leaks is replaced.
     """
