@@ -98,6 +98,11 @@ def test_lines_that_differ_in_two_words_stay(stored):
     assert lines.repeated_lines(stored(rows)).count() == 0
 
 
+def test_lines_with_swapped_words_hide_no_repeat(stored):
+    rows = [(0, "a | b | d | c | e"), (1, "a | b | c | d | e"), (2, "a | b | c | d | x")]
+    assert [(r.doc_id, r.first_doc_id) for r in lines.repeated_lines(stored(rows)).collect()] == [(2, 1)]
+
+
 def test_simhash_groups_match_all_pairs(stored):
     rows = [(d, t) for d, t in _texts(4, vocabulary=5) if d is not None]
     rows = [(i, t) for i, (_, t) in enumerate([*rows, *rows[:5], (0, LONG)])]

@@ -39,24 +39,26 @@ def _halves(words: Column, n: Column) -> Column:
     return F.when(half == less, F.array(*keys(half))).otherwise(F.array(*keys(half), *keys(less)))
 
 
-def _pair(i: Column, j: Column) -> Column:
-    """A hash of the words at two places of the column ``hashes``; places off either end have a number of their own."""
-    return F.xxhash64(F.coalesce(F.get("hashes", i), F.lit(0)), F.coalesce(F.get("hashes", j), F.lit(0)))
+def _running(values: Column) -> Column:
+    """The XOR of all values up to each place, in as many rounds as the length has binary digits."""
+    rounds = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values))).cast("int"))
+    before = lambda x, i, k: F.coalesce(F.get(x, i - F.call_function("shiftleft", F.lit(1), k)), F.lit(0).cast("long"))
+    return F.aggregate(rounds, values, lambda x, k: F.transform(x, lambda v, i: v.bitwiseXOR(before(x, i, k))))
 
 
 def _keyed(texts: DataFrame) -> DataFrame:
     """A row for each word of each line: line, place, n words, whole (a hash of the line), i and rest (one without word i).
 
-    The hash is the XOR of the hashes of all neighbouring words, so leaving a word
-    out takes two pairs away and adds one, in constant time.
+    The hash is the XOR of a hash of each word with its place, so it depends on the
+    order of the words. Without word i, those before it keep their places and those
+    after it move down by one.
     """
-    hashed = texts.select("line", "place", F.transform(F.split("words", " "), lambda w: F.xxhash64(w)).alias("hashes"))
-    pairs = F.transform(F.sequence(F.lit(0), F.size("hashes")), lambda i: _pair(i - 1, i))
-    hashed = hashed.withColumn("whole", F.aggregate(pairs, F.lit(0).cast("long"), lambda x, p: x.bitwiseXOR(p)))
-    rest = F.transform(F.sequence(F.lit(0), F.size("hashes") - 1), lambda i: (
-        F.col("whole").bitwiseXOR(_pair(i - 1, i)).bitwiseXOR(_pair(i, i + 1)).bitwiseXOR(_pair(i - 1, i + 1))
-    ))
-    return hashed.select("line", "place", F.size("hashes").alias("n"), "whole", F.posexplode(rest).alias("i", "rest"))
+    total = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda x, v: x.bitwiseXOR(v))
+    hashed = texts.select("line", "place", F.split("words", " ").alias("words"))
+    hashed = hashed.select("line", "place", F.transform("words", lambda w, i: F.xxhash64(w, i)).alias("here"), F.transform("words", lambda w, i: F.xxhash64(w, i - 1)).alias("down"))
+    hashed = hashed.withColumn("moves", _running(F.zip_with("here", "down", lambda a, b: a.bitwiseXOR(b)))).withColumn("all_down", total(F.col("down")))
+    rest = F.zip_with("moves", "here", lambda m, a: m.bitwiseXOR(a).bitwiseXOR(F.col("all_down")))
+    return hashed.select("line", "place", F.size("here").alias("n"), total(F.col("here")).alias("whole"), F.posexplode(rest).alias("i", "rest"))
 
 
 def _within_one_word(a: Column, b: Column) -> Column:
