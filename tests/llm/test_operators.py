@@ -49,6 +49,21 @@ def test_repeats_match_a_search_of_all_strings(stored):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
+def test_rows_keep_their_numbers_when_files_are_split_anew(spark, stored):
+    line = "one line of some words that stands in two of the documents"
+    docs = stored([(i, f"{line}\nnumber {i} " + f"w{i} " * 20) for i in range(8)])
+    splits = "spark.sql.files.minPartitionNum"
+    spark.conf.set(splits, "1")
+    try:
+        whole, cut, groups = repeats.remove_repeats(docs), lines.drop_repeated_lines(docs), simhash.drop_near_duplicates(docs)
+        spark.conf.set(splits, "64")
+        assert {r.doc_id for r in whole.collect() if r.n_removed} == set(range(1, 8))
+        assert {r.doc_id for r in cut.collect() if line in r.text} == {0}
+        assert {r.doc_id for r in groups.collect()} == set(range(8))
+    finally:
+        spark.conf.unset(splits)
+
+
 def test_column_wise_order_and_prefixes():
     rng = random.Random(2)
     rows = [bytes(rng.choice(b"ab") for _ in range(rng.randint(3, 12))) for _ in range(30)]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.session import scratch_path
+from wardline.session import numbered, stored
 
 #: Shorter lines repeat only equal ones: with few words, one is most of the line.
 LEAST_WORDS = 5
@@ -24,13 +24,6 @@ def line_words(line: Column) -> Column:
     return F.trim(plain)
 
 
-def _stored(table: DataFrame, name: str) -> DataFrame:
-    """The table written under the shared checkpoint folder and read again, so that later steps read only the columns they need."""
-    path = scratch_path(table.sparkSession, name)
-    table.write.option("compression", "zstd").parquet(path)
-    return table.sparkSession.read.parquet(path)
-
-
 def _halves(words: Column, n: Column) -> Column:
     """Keys of the first and the last half of n words, for its own length and that of a line with one word less."""
     part = lambda size: F.call_function("substring_index", words, F.lit(" "), size.cast("int"))
@@ -71,31 +64,32 @@ def _within_one_word(a: Column, b: Column) -> Column:
     )
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, row: str | None = None) -> DataFrame:
     """The lines that repeat an earlier one: doc_id, row, line_no, first_doc_id, first_line_no.
 
     A line repeats another that has the same words, or, from LEAST_WORDS words on,
     the same but for one word changed, added or left out. Earlier is the smaller
     doc_id, then the row and the line; null ids come last. Blank lines never
-    repeat. ``row`` is the row's place in the table, which must be read from files.
+    repeat. The row is what the column named ``row`` holds, or else a number given
+    to each row as it is read, which doesn't hold for another reading.
     Equal lines are told by a 64-bit hash, lines one word apart by their words.
     """
-    placed = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    placed = docs.select((F.col(row) if row else F.monotonically_increasing_id()).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     every = placed.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     every = every.select(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "line_no").alias("place"), line_words(F.col("line")).alias("words"))
     spaces = F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" "), F.lit("")))
-    lines = _stored(every.where("words != ''").select("place", F.xxhash64("words").alias("line"), (spaces + 1).alias("n"), "words"), "lines")
+    lines = stored(every.where("words != ''").select("place", F.xxhash64("words").alias("line"), (spaces + 1).alias("n"), "words"), "lines")
 
-    distinct = _stored(lines.groupBy("line").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.first("n").alias("n")), "distinct-lines")
+    distinct = stored(lines.groupBy("line").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.first("n").alias("n")), "distinct-lines")
     long = lines.where(F.col("n") >= LEAST_WORDS)
     halves = long.select("line", F.explode(_halves(F.col("words"), F.col("n"))).alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a < b").select("half")
     near = halves.join(shared, "half", "left_semi").select("line").distinct()
     firsts = distinct.where(F.col("n") >= LEAST_WORDS).join(near, "line").select("place")
-    texts = _stored(long.join(firsts, "place").select("line", "place", "words"), "near-lines")
+    texts = stored(long.join(firsts, "place").select("line", "place", "words"), "near-lines")
 
     # A line asks on the keys on which the lines one word away from it offer themselves.
-    keyed = _stored(_keyed(texts), "line-keys")
+    keyed = stored(_keyed(texts), "line-keys")
     once = keyed.where("i = 0")
     changed = F.xxhash64(F.lit("changed"), "n", "i", "rest")
     whole, less = F.xxhash64(F.lit("whole"), "n", "whole"), F.xxhash64(F.lit("whole"), F.col("n") - 1, "rest")
@@ -123,8 +117,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     there is one. Texts without a repeated line stay as they are, null and blank
     ones too.
     """
-    repeats = repeated_lines(docs).groupBy("row").agg(F.collect_set("line_no").alias("_lines"))
-    placed = docs.withColumn("_row", F.monotonically_increasing_id())
+    placed = numbered(docs, "_row")
+    repeats = repeated_lines(placed, "_row").groupBy("row").agg(F.collect_set("line_no").alias("_lines"))
     joined = placed.join(repeats.withColumnRenamed("row", "_row").hint("shuffle_hash"), "_row", "left")
     kept = F.array_join(F.filter(F.split(F.col("text"), "\n"), lambda line, i: ~F.array_contains("_lines", i)), "\n")
     out = joined.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept))

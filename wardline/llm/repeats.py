@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.session import cut_lineage, ship_package
+from wardline.session import cut_lineage, numbered, ship_package
 
 SEED_BYTES = 10
 BLOCK_BYTES = 2_000_000
@@ -283,12 +283,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, text: str = "text", doc_id
     Removed is each byte of a string of ``length`` bytes that also starts in a
     document with a smaller doc_id, judged on the texts as given. A null text is
     empty. Rows with a null doc_id keep all their bytes and take none from others.
-    Rows that share a doc_id are one document. ``length`` is 20 at least. The input
-    must be read from files, so that its rows keep their places when read again.
+    Rows that share a doc_id are one document. ``length`` is 20 at least.
     """
     ship_package(docs.sparkSession)
-    placed = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    total = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
+    placed = numbered(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")), "row")
+    total = placed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = total // PART_BYTES + 1
 
     def send(batches):

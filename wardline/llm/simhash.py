@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.groups import connected
-from wardline.session import cut_lineage, ship_package
+from wardline.session import cut_lineage, numbered, ship_package
 
 SEED = 42
 
@@ -97,12 +97,10 @@ def near_duplicate_groups(docs: DataFrame, bits: int = 2, words: int = 3, text:
 def drop_near_duplicates(docs: DataFrame, bits: int = 2, words: int = 3) -> DataFrame:
     """``docs`` with one document of each group: the one of the smallest doc_id.
 
-    The input must be read from files, so that its rows keep their places when
-    they are read again. Of repeated rows with one doc_id a single one stays. Rows
-    with a null doc_id stay only if their group has no document with an id, and
-    then one of them does.
+    Of repeated rows with one doc_id a single one stays. Rows with a null doc_id
+    stay only if their group has no document with an id, and then one of them does.
     """
-    placed = docs.withColumn("_row", F.monotonically_increasing_id())
+    placed = numbered(docs, "_row")
     rows = cut_lineage(placed.select("_row", "doc_id", fingerprints(placed, "text", words).alias("f")))
     distinct = rows.groupBy("f").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
     linked = connected(near_pairs(distinct, bits))

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "wardline",
@@ -95,3 +96,19 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(table, name: str):
+    """The table written under the shared checkpoint folder and read again, so that later steps read only the columns they need."""
+    path = scratch_path(table.sparkSession, name)
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def numbered(table, column: str):
+    """The table with a number for each row in ``column``, stored once.
+
+    The numbers depend on how Spark splits the input among tasks, which follows the
+    cores at hand. Steps that come back to a row must therefore all read this copy.
+    """
+    return stored(table.withColumn(column, F.monotonically_increasing_id()), "numbered")
