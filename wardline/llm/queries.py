@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import decontaminate, language, lines, neighbours, packing, pii, quality, repeats, simhash, url_filter
+from wardline.llm import (
+    decontaminate, hard_negatives, infill, language, lines, neighbours, packing, pii, quality, records, repeats, simhash, url_filter,
+)
 from wardline.llm.url_filter import Rule
+from wardline.session import scratch_path
 
 URL_RULES = [Rule("org/", True), Rule("example.org/es/", False), Rule("example.org/en/1", False), Rule("com/fr/", True), Rule("com/de/", False)]
 #: Least chance of being good of a document that is kept.
@@ -99,3 +104,38 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the benchmark items it holds."""
     found = decontaminate.find_leaks(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
     return found.select("doc_id", "leaks", (F.size("leaks") > 0).alias("leaked"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every row whose vec_id is divisible by 50.
+
+    Components are taken in steps of 1/256. Every seventh row counts under the next label,
+    as if it were labelled wrongly, so that close rows of other labels exist.
+    """
+    rows = _table(spark, folder, "embeddings")
+    x = F.col("embedding")
+    finite = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    steps = F.transform(x, lambda c: F.floor(c.cast("double") * 256))
+    rows = rows.where(finite).select("vec_id", label.alias("label"), steps.alias("vector"))
+    return hard_negatives.mine_negatives(rows, F.col("vec_id") % 50 == 0)
+
+
+def binary_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document's place and checksum among the token ids, from the record files that hold them.
+
+    ``tokenizer`` is a file of the tokenizers library, by default one in the folder that
+    the environment variable TOKENIZER_DIR names. The files stay in a new folder under
+    the shared checkpoint folder.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    index = records.write_sequences(_table(spark, folder, "documents"), scratch_path(spark, "sequences"), tokenizer)
+    ids = records.read_sequences(index)
+    return ids.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document was cut for filling in its middle, with digests of the output and of the text restored from it."""
+    made = infill.fill_in_middle(_table(spark, folder, "documents"))
+    restored = infill.restore_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
