@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from wardline.llm import hard_negatives, infill, records
 
 LONG = "wörd " * 40_000
-TEXTS = [(3, "one two"), (1, ""), (None, "no id"), (2, None), (5, "a<S>b"), (5, "same id"), (5, "same id"), (9, LONG), (4, "\x00é漢🙂" * 9)]
+TEXTS = [
+    (3, "one two"), (1, ""), (None, "no id"), (2, None), (5, "a<S>b"), (5, "same id"), (5, "same id"), (9, LONG), (4, "\x00é漢🙂" * 9),
+    (6, "don't\u2028stop \u0301 a\n\n e\u0301\tΣΑΣ <|endoftext|>x\x1cy 12 3\u00a0"),
+]
 SCHEMA = "doc_id long, text string, key string, part int, file string, output string"
 
 
@@ -64,20 +67,21 @@ def _crc(message):
 def test_checksums_match_the_bitwise_definition():
     assert _crc(b"123456789") == 0xE3069283  # the published check value of CRC-32C
     rng = np.random.default_rng(0)
-    messages = [rng.bytes(int(n)) for n in (4, 5, 63, 64, 65, 128, 129, 200, 5000, 4)]
+    messages = [rng.bytes(int(n)) for n in (0, 1, 4, 5, 59, 60, 61, 63, 64, 65, 128, 129, 200, 5000, 4)]
     want = [(((c := _crc(m)) >> 15 | c << 17) + 0xA282EAD8) & 0xFFFFFFFF for m in messages]
     assert records.masked_checksums(messages).tolist() == want
     whole = records.frame(messages)
     assert records.unframe(whole) == messages
     with pytest.raises(ValueError, match="damaged"):
-        records.unframe([whole[0], whole[1][:-5] + b"\x00" + whole[1][-4:]])
+        records.unframe([whole[0], whole[-1][:-5] + b"\x00" + whole[-1][-4:]])
 
 
-def test_sequences_are_read_back_in_any_order(spark, tmp_path):
+@pytest.mark.parametrize("breaks", ["", " \n"])
+def test_sequences_are_read_back_in_any_order(spark, tmp_path, breaks):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    index = records.write_sequences(_docs(spark), str(tmp_path / "all"), path)
+    index = records.write_sequences(_docs(spark), str(tmp_path / "all"), path, breaks=breaks)
     tokenizer, want, start = Tokenizer.from_file(path), [], 0
     for doc_id, text in sorted(((d, t or "") for d, t in TEXTS), key=lambda r: (r[0] is not None, r)):
         ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]

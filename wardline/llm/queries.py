@@ -129,7 +129,7 @@ def binary_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
     the shared checkpoint folder.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    index = records.write_sequences(_table(spark, folder, "documents"), scratch_path(spark, "sequences"), tokenizer)
+    index = records.write_sequences(_table(spark, folder, "documents"), scratch_path(spark, "sequences"), tokenizer, breaks=" \n")
     ids = records.read_sequences(index)
     return ids.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 

@@ -3,8 +3,9 @@
 A record is framed as TensorFlow's record files are, so that common loaders read
 it: the payload's length (8 bytes, little-endian), the masked CRC-32C of these
 bytes, the payload and its masked CRC-32C. A payload is one document's token ids as
-little-endian 32-bit numbers. The index is a table beside the files with one row per
-record, by which a loader reads single records in any order.
+little-endian numbers of 16 bits, or of 32 if the vocabulary is larger. The index is a
+table beside the files with one row per record, by which a loader reads single records
+in any order.
 """
 
 from __future__ import annotations
@@ -26,12 +27,16 @@ from wardline.session import ship_package
 
 #: The polynomial of CRC-32C with its bits reversed, and what TensorFlow adds to a rotated checksum.
 POLYNOMIAL, MASK = 0x82F63B78, 0xA282EAD8
+#: Four bytes that turn an empty register into all ones, with which a checksum begins.
+START = np.frombuffer(bytes.fromhex("54641f64"), np.uint8)
 #: Bytes of a message that one lane of the checksum runs over.
 LANE = 64
 #: Bytes of a frame before the payload and after it.
 HEAD, TAIL = 12, 4
 #: Bytes of records that are read and checked together.
 READ_BYTES = 8_000_000
+#: Pieces of texts whose ids a task remembers at most; it then starts anew.
+PIECES = 500_000
 
 
 @functools.cache
@@ -60,7 +65,7 @@ def _skipped(registers: np.ndarray, level: int) -> np.ndarray:
 
 
 def masked_checksums(messages: list[bytes]) -> np.ndarray:
-    """The masked CRC-32C of every message of at least four bytes.
+    """The masked CRC-32C of every message.
 
     Messages are cut into lanes that run side by side, since zeros before a message
     don't change an empty register; neighbouring lanes are then joined in pairs.
@@ -68,12 +73,12 @@ def masked_checksums(messages: list[bytes]) -> np.ndarray:
     if not messages:
         return np.zeros(0, np.uint32)
     sizes = np.array([len(m) for m in messages])
-    lanes = -(-sizes // LANE)
+    lanes = -(-(sizes + len(START)) // LANE)
     ends = np.cumsum(lanes)
     data = np.zeros(ends[-1] * LANE, np.uint8)
     for end, size, message in zip(ends * LANE, sizes, messages, strict=True):
         data[end - size : end] = np.frombuffer(message, np.uint8)
-        data[end - size : end - size + 4] ^= 255
+        data[end - size - len(START) : end - size] = START
     registers = np.zeros(ends[-1], np.uint32)
     for column in data.reshape(-1, LANE).T:
         registers = _byte_table()[(registers ^ column) & 255] ^ (registers >> 8)
@@ -91,7 +96,7 @@ def masked_checksums(messages: list[bytes]) -> np.ndarray:
 
 
 def frame(payloads: list[bytes]) -> list[bytes]:
-    """The record of every payload of at least four bytes."""
+    """The record of every payload."""
     heads = [len(p).to_bytes(8, "little") for p in payloads]
     sums = zip(masked_checksums(heads).astype("<u4"), masked_checksums(payloads).astype("<u4"), strict=True)
     return [b"".join((h, a.tobytes(), p, b.tobytes())) for h, p, (a, b) in zip(heads, payloads, sums, strict=True)]
@@ -106,26 +111,55 @@ def unframe(records: list[bytes]) -> list[bytes]:
     return payloads
 
 
-@functools.lru_cache(maxsize=1)
-def _tokenizer(definition: str):
-    from tokenizers import Tokenizer
+class Encoder(dict):
+    """The token ids of pieces of text, as little-endian numbers; each piece is encoded when it is first asked for.
+
+    Texts are cut at ``breaks``: characters at which the tokenizer always ends a word and
+    for which it gives no id. Without any, texts are encoded whole.
+    """
+
+    def __init__(self, definition: str, breaks: str):
+        from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(definition)
+        super().__init__()
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer, self.breaks = Tokenizer.from_str(definition), breaks
+        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4"
 
+    def _encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
-def encode_texts(texts: list[str], definition: str, end_id: int) -> list[bytes]:
-    """The ids of each text and the end id, as little-endian 32-bit numbers."""
-    # Spark already runs a task on every core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    found = _tokenizer(definition).encode_batch_fast(texts, add_special_tokens=False)
-    return [np.array([*one.ids, end_id], "<u4").tobytes() for one in found]
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= PIECES:
+            self.clear()
+        self[piece] = ids = self._encode(piece)
+        return ids
+
+    def encode(self, text: str, end_id: int) -> bytes:
+        """The ids of a text and the end id."""
+        end = np.array([end_id], self.kind).tobytes()
+        if not self.breaks:
+            return self._encode(text) + end
+        for other in self.breaks[1:]:
+            text = text.replace(other, self.breaks[0])
+        return b"".join(map(self.__getitem__, text.split(self.breaks[0]))) + end
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(definition: str, breaks: str) -> Encoder:
+    return Encoder(definition, breaks)
 
 
-def write_sequences(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def write_sequences(
+    docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1, breaks: str = "", text: str = "text", doc_id: str = "doc_id"
+) -> DataFrame:
     """Write every document's token ids in ascending order of ids, and return the index (see ``sequence_index``).
 
     ``folder`` is new, and shared by all machines; it may be a path or the address of a
-    store that pyarrow opens. ``tokenizer`` is a file of the tokenizers library.
+    store that pyarrow opens. ``tokenizer`` is a file of the tokenizers library;
+    if it drops white space, name some in ``breaks``, and each different word is encoded
+    once a task instead of every time.
     A null text counts as empty, and a null id comes first; rows with one id are ordered by
     their text. Texts are encoded whole, and other columns are left out. A task that is run
     again writes a file of its own, and the index names only the files of tasks that ended.
@@ -139,16 +173,18 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer: str, end_id: int =
         part = TaskContext.get().partitionId()
         name = f"part-{part:05d}-{uuid.uuid4().hex}.records"
         store, path = fs.FileSystem.from_uri(folder)
+        encoder = _encoder(definition.value, breaks)
+        width = np.dtype(encoder.kind).itemsize
         out, offset, start = None, 0, 0
         for batch in batches:
             if out is None and len(batch):
                 out = store.open_output_stream(f"{path}/{name}")
             done = 0
             for some in slices(batch["text"]):
-                payloads = encode_texts(some, definition.value, end_id)
+                payloads = [encoder.encode(own, end_id) for own in some]
                 out.write(b"".join(frame(payloads)))
                 sizes = np.array([len(p) for p in payloads])
-                tokens, framed = sizes // 4, sizes + HEAD + TAIL
+                tokens, framed = sizes // width, sizes + HEAD + TAIL
                 yield pd.DataFrame({
                     "doc_id": batch["key"].iloc[done : done + len(some)].to_numpy(), "part": part, "file": name,
                     "offset": offset + np.cumsum(framed) - framed, "n_bytes": framed,
@@ -194,7 +230,9 @@ def read_sequences(index: DataFrame) -> DataFrame:
                 with store.open_input_file(path) as source:
                     for _, some in places.groupby(places["n_bytes"].cumsum() // READ_BYTES):
                         records = [source.read_at(n, at) for n, at in zip(some["n_bytes"], some["offset"], strict=True)]
-                        yield some[["doc_id", "start"]].assign(ids=unframe(records))
+                        widths = (some["n_bytes"] - HEAD - TAIL) // some["n_tokens"]
+                        ids = [np.frombuffer(p, f"<u{w}").astype("<u4").tobytes() for p, w in zip(unframe(records), widths, strict=True)]
+                        yield some[["doc_id", "start"]].assign(ids=ids)
 
-    places = index.select(F.col("doc_id").cast("string").alias("doc_id"), "file", "offset", "n_bytes", "start")
+    places = index.select(F.col("doc_id").cast("string").alias("doc_id"), "file", "offset", "n_bytes", "start", "n_tokens")
     return places.mapInPandas(read, "doc_id string, start long, ids binary").withColumn("doc_id", F.col("doc_id").cast("long"))
