@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import os
+import struct
 import uuid
 from collections.abc import Iterator
 
@@ -36,7 +37,7 @@ HEAD, TAIL = 12, 4
 #: Bytes of records that are read and checked together.
 READ_BYTES = 8_000_000
 #: Pieces of texts whose ids a task remembers at most; it then starts anew.
-PIECES = 500_000
+PIECES = 1_000_000
 
 
 @functools.cache
@@ -128,7 +129,8 @@ class Encoder(dict):
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4"
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}{'H' if self.kind == '<u2' else 'I'}", *ids)
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= PIECES:
