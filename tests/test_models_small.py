@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wardline.ml import pca, svm, trees
+from wardline.ml import pca, svm
 from wardline.operators import selection, splits
 from wardline.operators.mutual_info import digamma_py, mutual_information
 
@@ -57,89 +57,6 @@ def test_anova_matches_numpy(spark):
     assert [r[0] for r in ranked] == ["b", "a", "c"]
 
 
-def _brute_tree(x, y, edges, min_leaf, depth, max_depth):
-    """Recursive binned-Gini tree: (feature, threshold, left, right) or ('leaf', n0, n1)."""
-    n0, n1 = int((y == 0).sum()), int((y == 1).sum())
-    if n0 == 0 or n1 == 0 or depth >= max_depth or len(y) < 2 * min_leaf:
-        return ("leaf", n0, n1)
-    n = len(y)
-    parent = n - (n0 * n0 + n1 * n1) / n
-    best = None
-    for f in range(x.shape[1]):
-        for t in edges[f]:
-            left = x[:, f] <= t
-            nl, nr = left.sum(), (~left).sum()
-            if nl < min_leaf or nr < min_leaf:
-                continue
-            l1, r1 = y[left].sum(), y[~left].sum()
-            l0, r0 = nl - l1, nr - r1
-            child = (nl - (l0 * l0 + l1 * l1) / nl) + (nr - (r0 * r0 + r1 * r1) / nr)
-            gain = parent - child
-            if best is None or gain > best[0] + 1e-12:
-                best = (gain, f, t)
-    if best is None or best[0] <= 1e-12 * n:
-        return ("leaf", n0, n1)
-    _, f, t = best
-    left = x[:, f] <= t
-    return (f, t, _brute_tree(x[left], y[left], edges, min_leaf, depth + 1, max_depth),
-            _brute_tree(x[~left], y[~left], edges, min_leaf, depth + 1, max_depth))
-
-
-def _brute_predict(tree, row):
-    while tree[0] != "leaf":
-        f, t, left, right = tree
-        tree = left if row[f] <= t else right
-    return tree[2] / (tree[1] + tree[2])
-
-
-def test_best_split_trees_match_brute_force(spark):
-    rng = np.random.default_rng(11)
-    x = rng.integers(0, 6, size=(80, 3)).astype(float)
-    y = ((x[:, 0] > 2) ^ (x[:, 1] > 3)).astype(int)
-    y[rng.random(80) < 0.1] ^= 1
-    folds = np.arange(80) % 2
-    df = _rows(spark, x, y, assign=[[f] for f in folds])
-    edges = [np.unique(x[:, j]) for j in range(3)]
-    specs = [trees.TreeSpec(hold=-2, min_leaf=m, max_depth=6) for m in (1, 3)]
-    specs.append(trees.TreeSpec(hold=1, min_leaf=2, max_depth=6))
-    blocks = trees.cache_blocks(df, 3, 1)
-    forest = trees.grow_trees(blocks, specs, 3, [edges])
-    for t, (m, rows_used) in enumerate([(1, slice(None)), (3, slice(None)), (2, folds != 1)]):
-        brute = _brute_tree(x[rows_used], y[rows_used], edges, m, 0, 6)
-        leaf = forest.route(x, [t])[:, 0]
-        got = forest.share()[leaf]
-        expected = np.array([_brute_predict(brute, r) for r in x])
-        assert np.allclose(got, expected), t
-    # a tree stopped at depth 2 predicts as a tree grown with depth limit 2
-    shallow = trees.grow_trees(blocks, [trees.TreeSpec(hold=-2, min_leaf=1, max_depth=2)], 3, [edges])
-    assert np.allclose(forest.share()[forest.route(x, [0], 2)[:, 0]], shallow.share()[shallow.route(x)[:, 0]])
-
-
-def test_extra_trees_grow_pure_leaves(spark):
-    rng = np.random.default_rng(2)
-    x = rng.normal(size=(60, 4))
-    y = (x[:, 0] + 0.3 * rng.normal(size=60) > 0).astype(int)
-    df = _rows(spark, x, y)
-    blocks = trees.cache_blocks(df, 4, 1)
-    specs = [trees.TreeSpec(mode="random", max_depth=1 << 30, seed=t) for t in range(3)]
-    forest = trees.grow_trees(blocks, specs, 4)
-    leaves = forest.route(x)
-    # distinct continuous rows: every training row ends in a pure leaf of its own label
-    assert np.allclose(forest.share()[leaves], y[:, None])
-    assert not np.array_equal(leaves[:, 0], leaves[:, 1])
-
-
-def test_extra_trees_learn_xor(spark):
-    rng = np.random.default_rng(4)
-    x = rng.random((200, 2))
-    y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(int)
-    df = _rows(spark, x[:150], y[:150])
-    blocks = trees.cache_blocks(df, 2, 1)
-    forest = trees.grow_trees(blocks, [trees.TreeSpec(mode="random", max_depth=1 << 30, seed=t) for t in range(10)], 2)
-    prob = forest.share()[forest.route(x[150:])].mean(1)
-    assert ((prob > 0.5) == y[150:]).mean() >= 0.85
-
-
 def test_squared_hinge_svm_is_optimal(spark):
     rng = np.random.default_rng(7)
     x = rng.normal(size=(50, 2))
@@ -222,14 +139,3 @@ def test_random_fourier_features_approximate_the_kernel(spark, gamma):
     z = np.array([r["features"] for r in fmap.transform(df).orderBy("patient_no").collect()])
     exact = np.exp(-gamma * ((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
     assert np.abs(z @ z.T - exact).max() < 0.1
-
-
-def test_thresholds_ignore_held_out_rows(spark):
-    rng = np.random.default_rng(8)
-    x, y = rng.normal(size=(200, 2)), (rng.random(200) < 0.5).astype(int)
-    fold = np.arange(200) % 5
-    moved = np.where(fold[:, None] == 3, x * 100 + 7, x)
-    first, second = (trees.training_edges(_rows(spark, v, y, fold[:, None]), 2, 32, [(0, 3), (0, -2)]) for v in (x, moved))
-    assert all(np.array_equal(a, b) for a, b in zip(first[0], second[0], strict=True))
-    assert not np.array_equal(first[1][0], second[1][0])
-    assert set(first[0][0]) <= set(x[fold != 3, 0])

@@ -17,7 +17,6 @@ one aggregation per iteration.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,10 +24,16 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.ml.trees import ROWS_PER_BLOCK, _to_block, _weights
+from wardline.ml.trees import cache_blocks
 from wardline.session import ship_package
 
 
+def _weights(assign: np.ndarray, groups: np.ndarray, holds: np.ndarray) -> np.ndarray:
+    """Which rows each model is fitted on."""
+    own = assign[:, groups]
+    return (own >= 0) & (own != holds[None, :])
+
+
 @dataclass
 class SVMSpec:
     """One model: its C, the rows it trains on, and where its columns start in the feature array."""
@@ -39,17 +44,6 @@ class SVMSpec:
     offset: int = 0
 
 
-def cache_blocks(rows: DataFrame, d: int, g: int, features: str = "features", label: str = "target",
-                 assign: str = "assign"):
-    ship_package(rows.sparkSession)
-    n = rows.count()
-    rows = rows.repartition(max(1, math.ceil(n / ROWS_PER_BLOCK)))
-    blocks = rows.select(features, F.col(label).cast("int"), assign).rdd.mapPartitions(
-        lambda it: _to_block(it, d, g)
-    )
-    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def _pass(blocks, theta: np.ndarray, specs: list[SVMSpec]):
     """(objective loss sums, gradient sums, Hessian sums) of every model at theta (models x p).
 

@@ -1,578 +1,677 @@
-"""Many classification trees grown level by level in the same passes over the data.
-
-The training rows stay partitioned where they are, cached as NumPy blocks
-(feature matrix, 0/1 label, and ``assign``: per row, one small integer per
-row-assignment such as a fold or a split). A tree trains on the rows whose
-``assign[group]`` is non-negative and differs from its ``hold`` value, so the
-trees of every cross-validation fold, of every shuffle split and of the final
-refit all read the same cached blocks.
-
-Each level is one or two distributed passes, the shape of job MLlib's own tree
-learner runs:
-
-1. every partition routes its rows down the trees grown so far (the trees are
-   model state, broadcast) and builds statistics for the open nodes: class
-   counts per (node, feature, bin) for best-split trees, or per-feature
-   minimum and maximum and then the class counts on each side of a random
-   threshold for extremely randomised trees;
-2. the partial statistics are merged with ``reduceByKey`` over chunks of
-   nodes, and each chunk picks its nodes' best splits where it was merged, so
-   only one split per node reaches the driver.
-
-No pass holds more than one chunk of node statistics in a task, and routing is
-recomputed from the broadcast trees in every pass, so a lost executor is
-recomputed from the cached blocks without any saved row state.
-
-Best-split trees use Gini impurity over at most ``max_bins`` candidate
-thresholds per feature, taken at quantiles of the training rows (as MLlib
-does); a node needs ``min_leaf`` rows on each side of a split. The split chosen
-at a node does not depend on the depth limit, so one tree grown to depth D
-gives, by stopping at each depth, every tree of smaller depth limit.
+"""Classification trees of any size, split at exact thresholds.
+
+A tree starts on rows that stay partitioned, cached as NumPy blocks (feature matrix,
+0/1 label, and ``assign``: one number per row and grouping, such as a fold). Nodes of
+more than LOCAL_ROWS rows are split by passes over all blocks:
+
+1. Class counts between quantiles give the best split at a quantile, and for each
+   interval the most that a split inside it could reach (the score is convex, so a
+   corner of the possible counts bounds it).
+2. Only intervals that could hold a better split are looked at value by value.
+
+All smaller nodes are finished where their rows meet, each in one task: every
+feature's rows are sorted once, and the sorted lists are split with the nodes, level
+by level. Only the few large nodes are known to Spark's driver; the finished parts
+are a table.
+
+One search grows the trees of a whole range of least leaf sizes together: a split
+that leaves s rows on its smaller side is the best one for every size up to s, so
+the trees part only where they differ. Every smaller depth limit is a cut of the
+same tree.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.session import ship_package
+from wardline.session import scratch_path, ship_package
 
-# Dense statistics per chunk of nodes are kept below this many numbers.
-CHUNK_CELLS = 4_000_000
-# Refuse to grow a model with more nodes than this (the trees are broadcast).
-MAX_NODES = 20_000_000
-
-
-@dataclass
+#: Rows per cached block.
+ROWS_PER_BLOCK = 100_000
+#: A node of at most so many training rows is finished in one task.
+LOCAL_ROWS = 100_000
+#: Intervals between quantiles of each feature, for larger nodes.
+INTERVALS = 256
+#: A model of at most so many nodes (20 bytes each) is sent to all tasks that score with it; rows are sent to a larger one.
+SENT_NODES = 3_000_000
+#: No depth limit.
+DEEP = 1 << 30
+#: A value that ``assign`` never takes.
+NOBODY = -2
+
+
+@dataclass(frozen=True)
 class TreeSpec:
-    """One tree: which rows it learns from and how it splits."""
+    """The rows that a tree learns from, and how it splits.
+
+    It trains on rows whose ``assign[group]`` isn't negative and isn't ``hold``, and is
+    evaluated on those where it is ``evaluate``. ``features`` are drawn at each node
+    (all if None) among those that vary there. With ``random``, each gets one threshold
+    drawn between its ends. ``bootstrap`` names the place in ``assign`` that holds a number
+    of the row, from which its Poisson weight is drawn.
+    """
 
     group: int = 0
-    hold: int = -2  # rows with assign[group] == hold are held out; -2 holds none
+    hold: int = NOBODY
+    evaluate: int = NOBODY
     min_leaf: int = 1
-    max_depth: int = 30
-    mode: str = "best"  # "best": Gini over binned thresholds; "random": one random threshold per drawn feature
-    max_features: int | None = None  # features drawn per node in random mode
+    max_leaf: int = 1  # one tree for each least leaf size from min_leaf to this
+    max_depth: int = DEEP
+    features: int | None = None
+    random: bool = False
+    bootstrap: int | None = None
     seed: int = 0
-    edges: int = 0  # which of the given sets of thresholds it chooses from
+
+    def weights(self, assign: np.ndarray) -> np.ndarray:
+        own = assign[:, self.group]
+        used = ((own >= 0) & (own != self.hold)).astype(float)
+        return used if self.bootstrap is None else used * _poisson(assign[:, self.bootstrap], self.seed)
+
+    def held(self, assign: np.ndarray) -> np.ndarray:
+        return assign[:, self.group] == self.evaluate
+
+
+def _poisson(numbers: np.ndarray, seed: int) -> np.ndarray:
+    """Poisson(1) draws that depend on each row's number and the seed alone."""
+    mixed = numbers.astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+    mixed ^= mixed >> np.uint64(31)
+    shares = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(18)])
+    return np.searchsorted(shares, mixed / 2.0**64, side="right").astype(float)
 
 
 @dataclass
 class Forest:
-    """Flat node arrays for all trees; node ``roots[t]`` is the root of tree t."""
+    """Nodes of trees in flat arrays. The right child stands behind the left one; a leaf has feature -1."""
 
     feature: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
-    right: np.ndarray
-    n0: np.ndarray
-    n1: np.ndarray
-    depth: np.ndarray
+    share: np.ndarray  # of class 1 among the training rows of the node
     roots: np.ndarray
 
-    @property
-    def size(self) -> int:
-        return len(self.feature)
-
-    def share(self) -> np.ndarray:
-        tot = self.n0 + self.n1
-        return np.where(tot > 0, self.n1 / np.maximum(tot, 1), 0.0)
-
-    def route(self, x: np.ndarray, trees=None, max_depth: int | None = None) -> np.ndarray:
-        """Node reached by each row (n x T) in each tree, stopping at ``max_depth``."""
-        trees = np.arange(len(self.roots)) if trees is None else np.asarray(trees)
-        cur = np.broadcast_to(self.roots[trees], (x.shape[0], len(trees))).copy()
-        rows = np.arange(x.shape[0])[:, None]
-        while True:
-            f = self.feature[cur]
-            active = f >= 0
-            if max_depth is not None:
-                active &= self.depth[cur] < max_depth
-            if not active.any():
-                return cur
-            xv = x[rows, np.maximum(f, 0)]
-            nxt = np.where(xv <= self.threshold[cur], self.left[cur], self.right[cur])
-            cur = np.where(active, nxt, cur)
-
-    def single(self, tree: int, max_depth: int) -> Forest:
-        """One tree by itself, cut at ``max_depth``."""
-        levels = [self.roots[[tree]]]
-        while True:
-            inner = levels[-1][(self.feature[levels[-1]] >= 0) & (self.depth[levels[-1]] < max_depth)]
-            if not len(inner):
-                break
-            levels.append(np.concatenate([self.left[inner], self.right[inner]]))
-        nodes = np.concatenate(levels)
-        place = np.full(self.size + 1, -1)
-        place[nodes] = np.arange(len(nodes))
-        grows = (self.feature[nodes] >= 0) & (self.depth[nodes] < max_depth)
-        left, right = (np.where(grows, place[side[nodes]], -1) for side in (self.left, self.right))
-        return Forest(np.where(grows, self.feature[nodes], -1), self.threshold[nodes], left, right,
-                      self.n0[nodes], self.n1[nodes], self.depth[nodes], np.zeros(1, np.int64))
-
-
-def _gini_weighted(a0, a1, b0, b1):
-    """Weighted Gini impurity of two sides (counts), times the total count."""
-    na, nb = a0 + a1, b0 + b1
-    ga = np.where(na > 0, na - (a0 * a0 + a1 * a1) / np.maximum(na, 1), 0.0)
-    gb = np.where(nb > 0, nb - (b0 * b0 + b1 * b1) / np.maximum(nb, 1), 0.0)
-    return ga + gb
-
-
-# Rows per cached block (one block per partition).
-ROWS_PER_BLOCK = 100_000
-
-
-def combine_chunks(rdd, merge, n_chunks: int) -> dict:
-    """{chunk: merged value} of an RDD of (chunk, value) pairs.
-
-    With one chunk the partials are tree-aggregated in a single stage; with
-    several, ``reduceByKey`` spreads the chunks over tasks so no task holds
-    more than one chunk's statistics of all partitions.
-    """
-    if n_chunks == 1:
-        def seq(acc, kv):
-            return kv[1] if acc is None else merge(acc, kv[1])
-
-        def comb(a, b):
-            if a is None:
-                return b
-            return a if b is None else merge(a, b)
-
-        got = rdd.treeAggregate(None, seq, comb)
-        return {} if got is None else {0: got}
-    return dict(rdd.reduceByKey(merge, numPartitions=min(n_chunks, max(1, rdd.getNumPartitions()))).collect())
-
-
-def _to_block(rows, d: int, g: int):
-    xs, ys, assigns = [], [], []
-    for r in rows:
-        xs.append(r[0])
-        ys.append(r[1])
-        assigns.append(r[2])
-    if not xs:
+    def walk(self, x: np.ndarray, tree: int = 0) -> np.ndarray:
+        """The leaf that each row reaches in one tree."""
+        at = np.full(len(x), self.roots[tree])
+        going = np.flatnonzero(self.feature[at] >= 0)
+        while len(going):
+            node = at[going]
+            at[going] = self.left[node] + (x[going, self.feature[node]] > self.threshold[node])
+            going = going[self.feature[at[going]] >= 0]
+        return at
+
+    def probability(self, x: np.ndarray) -> np.ndarray:
+        """The mean share of class 1 over all trees."""
+        return np.mean([self.share[self.walk(x, t)] for t in range(len(self.roots))], axis=0)
+
+
+def to_block(some: Iterable, d: int, g: int) -> list[tuple]:
+    """One block of (features, label, assign) rows, or none."""
+    some = list(some)
+    if not some:
         return []
-    return [(np.asarray(xs, dtype=float).reshape(-1, d), np.asarray(ys, dtype=np.int64),
-             np.asarray(assigns, dtype=np.int64).reshape(-1, g))]
+    x, y, a = zip(*some, strict=True)
+    return [(np.asarray(x, float).reshape(-1, d), np.asarray(y, np.int64), np.asarray(a, np.int64).reshape(-1, g))]
 
 
-def cache_blocks(rows: DataFrame, d: int, g: int, features: str = "features", label: str = "target",
-                 assign: str = "assign"):
+def cache_blocks(rows: DataFrame, d: int, g: int, features: str = "features", label: str = "target", assign: str = "assign"):
     """The rows as cached NumPy blocks, one per partition."""
     ship_package(rows.sparkSession)
-    n = rows.count()
-    rows = rows.repartition(max(1, math.ceil(n / ROWS_PER_BLOCK)))
-    blocks = rows.select(features, F.col(label).cast("int"), assign).rdd.mapPartitions(
-        lambda it: _to_block(it, d, g)
-    )
+    rows = rows.repartition(max(1, math.ceil(rows.count() / ROWS_PER_BLOCK)))
+    blocks = rows.select(features, F.col(label).cast("int"), assign).rdd.mapPartitions(lambda some: to_block(some, d, g))
     return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _weights(a: np.ndarray, groups: np.ndarray, holds: np.ndarray) -> np.ndarray:
-    v = a[:, groups]
-    return (v >= 0) & (v != holds[None, :])
-
-
-def training_edges(rows: DataFrame, d: int, max_bins: int, parts: list[tuple[int, int]], features: str = "features") -> list[list[np.ndarray]]:
-    """Candidate thresholds (max_bins quantiles at most) of each (group, hold), from the rows that its trees are fitted on."""
-    probs = F.array(*[F.lit(i / max_bins) for i in range(max_bins)])
-    fold = F.col("assign")
-    used = F.array(*[F.when((fold[g] >= 0) & (fold[g] != h), F.lit(i)) for i, (g, h) in enumerate(parts)])
-    aggs = [F.percentile_approx(F.col("x")[j], probs, F.lit(1000)).alias(f"f{j}") for j in range(d)]
-    spread = rows.select(F.col(features).alias("x"), F.explode(F.array_compact(used)).alias("part"))
-    found = {r["part"]: r for r in spread.groupBy("part").agg(F.count(F.lit(1)), *aggs).collect()}
-    none = np.zeros(0)
-    return [[np.unique(found[i][f"f{j}"]).astype(float) if i in found else none for j in range(d)] for i in range(len(parts))]
-
-
-class _Grower:
-    def __init__(self, blocks, specs: list[TreeSpec], d: int, edges=None):
-        self.blocks = blocks
-        self.sc = blocks.context
-        self.specs = specs
-        self.d = d
-        self.edges = edges
-        self.edge_set = np.array([s.edges for s in specs], dtype=np.int64)
-        T = len(specs)
-        self.groups = np.array([s.group for s in specs], dtype=np.int64)
-        self.holds = np.array([s.hold for s in specs], dtype=np.int64)
-        self.min_leaf = np.array([max(1, s.min_leaf) for s in specs], dtype=np.int64)
-        self.max_depth = np.array([s.max_depth for s in specs], dtype=np.int64)
-        self.nodes = {k: [] for k in ("feature", "threshold", "left", "right", "n0", "n1", "depth", "tree")}
-        self.roots = np.zeros(T, dtype=np.int64)
-
-    def _add(self, tree: int, depth: int, n0: float, n1: float) -> int:
-        i = len(self.nodes["feature"])
-        if i >= MAX_NODES:
-            raise ValueError(f"the trees exceed {MAX_NODES} nodes; raise min_leaf or lower max_depth")
-        for k, v in (("feature", -1), ("threshold", 0.0), ("left", -1), ("right", -1), ("n0", n0), ("n1", n1),
-                     ("depth", depth), ("tree", tree)):
-            self.nodes[k].append(v)
-        return i
+def purity(n: np.ndarray, ones: np.ndarray, all_n: np.ndarray, all_ones: np.ndarray) -> np.ndarray:
+    """What a split is chosen by: the larger, the lower the Gini impurity of both sides. Convex in the left side's counts."""
+    out = 0.0
+    for size, one in ((n, ones), (all_n - n, all_ones - ones)):
+        out = out + (one * one + (size - one) * (size - one)) / np.maximum(size, 1)
+    return out
+
+
+def middle(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A threshold between two values, of which the larger stays above it."""
+    half = (a + b) / 2
+    return np.where(half < b, half, a)
+
+
+def drawn_features(varies: np.ndarray, count: int | None, rng: np.random.Generator) -> np.ndarray:
+    """Which of the features that vary (d x nodes) each node may split on."""
+    if count is None:
+        return varies
+    order = np.where(varies, rng.random(varies.shape), 2.0)
+    return varies & (order.argsort(axis=0).argsort(axis=0) < count)
+
+
+class Counts:
+    """Right and wrong predictions by least leaf size and depth limit: true and false positives, false and true negatives."""
+
+    def __init__(self, spec: TreeSpec):
+        self.first = spec.min_leaf
+        self.table = np.zeros((spec.max_leaf - spec.min_leaf + 2, spec.max_depth + 2, 4))
+
+    def add(self, low, high, depth, leaf, positive, zeros, ones) -> None:
+        """Count nodes for sizes low to high: at their depth if they were split, and at all greater depths if they are leaves."""
+        values = np.where(positive[:, None], np.stack([ones, zeros, 0 * ones, 0 * ones], 1), np.stack([0 * ones, 0 * ones, ones, zeros], 1))
+        after = np.where(leaf, self.table.shape[1] - 1, depth + 1)
+        for row, sign in ((low - self.first, 1), (high + 1 - self.first, -1)):
+            np.add.at(self.table, (row, depth), sign * values)
+            np.add.at(self.table, (row, after), -sign * values)
+
+    def total(self) -> np.ndarray:
+        return self.table.cumsum(0).cumsum(1)[:-1, :-1]
+
+
+def grow_node(x, y, weight, held, order, spec: TreeSpec, depth: int, place: int) -> tuple[Forest | None, np.ndarray | None]:
+    """Grow the part of a tree below one node, whose rows are all here.
+
+    ``order`` has the rows sorted by each feature. Returns the nodes, or for a tree that is
+    evaluated the counts of its predictions on the ``held`` rows.
+    """
+    d, rng = x.shape[1], np.random.default_rng([spec.seed, place])
+    counts = Counts(spec) if spec.evaluate != NOBODY else None
+    ones = weight * y
+    lists = order[weight[order] > 0].reshape(d, -1)
+    sizes, low, high = np.array([lists.shape[1]]), np.array([spec.min_leaf]), np.array([spec.max_leaf])
+    depth, name, named = np.array([depth]), np.array([0]), 1
+    held, held_at = np.flatnonzero(held), np.zeros(held.sum(), np.int64)
+    made = []
+    while len(sizes):
+        k = len(sizes)
+        starts = np.cumsum(sizes) - sizes
+        if lists.shape[1]:
+            n, n1 = (np.add.reduceat(w[lists[0]], starts) for w in (weight, ones))
+        else:
+            n = n1 = np.zeros(k)
+        opened = (n1 > 0) & (n1 < n) & (depth < spec.max_depth) & (n >= 2 * low)
+        feature, threshold, side = np.full(k, -1), np.zeros(k), np.zeros(k)
+        lists = lists[:, np.repeat(opened, sizes)]
+        if opened.any():
+            which = np.flatnonzero(opened)
+            feature[which], threshold[which], side[which] = _best_cuts(x, weight, ones, lists, sizes[which], n[which], n1[which], low[which], spec, rng)
+        split = feature >= 0
+        upto = np.where(split & (side < high), side, high).astype(np.int64)
+        if counts:
+            e, e1 = np.bincount(held_at, minlength=k), np.bincount(held_at, y[held], k)
+            counts.add(low, upto, depth, ~split, 2 * n1 > n, e - e1, e1)
+        child = np.cumsum(split) - 1
+        made.append((name, feature, threshold, np.where(split, named + 2 * child, -1), n1 / np.maximum(n, 1)))
+        # Larger least leaf sizes than this split allows try again on the same rows.
+        again = split & (upto < high)
+        seg, kept = np.repeat(np.flatnonzero(opened), sizes[opened]), np.flatnonzero(split)
+        inner = lists[:, split[seg]]
+        own = child[seg[split[seg]]]
+        right = x[inner, feature[kept][own]] > threshold[kept][own]
+        inner, sizes_now = _divide(inner, right, own, sizes[kept])
+        lists = np.concatenate([inner, lists[:, again[seg]]], axis=1)
+        goes = 2 * child[held_at] + (x[held, feature[held_at]] > threshold[held_at])
+        repeated = 2 * len(kept) + (np.cumsum(again) - 1)[held_at]
+        held_at, held = np.concatenate([goes[split[held_at]], repeated[again[held_at]]]), np.concatenate([held[split[held_at]], held[again[held_at]]])
+        low, high = np.concatenate([low[kept].repeat(2), upto[again] + 1]), np.concatenate([upto[kept].repeat(2), high[again]])
+        depth = np.concatenate([depth[kept].repeat(2) + 1, depth[again]])
+        sizes = np.concatenate([sizes_now, sizes[again]])
+        name = np.concatenate([named + np.arange(2 * len(kept)), name[again]])
+        named += 2 * len(kept)
+    if counts:
+        return None, counts.total()
+    name, feature, threshold, left, share = (np.concatenate(c) for c in zip(*made, strict=True))
+    at = np.argsort(name)
+    return Forest(feature[at], threshold[at], left[at], share[at], np.zeros(1, np.int64)), None
+
+
+def _best_cuts(x, weight, ones, lists, sizes, n, n1, low, spec: TreeSpec, rng) -> tuple:
+    """Feature, threshold and size of the smaller side of each node's best split; feature -1 if it has none."""
+    d, m, k = len(lists), lists.shape[1], len(sizes)
+    starts, ends = np.cumsum(sizes) - sizes, np.cumsum(sizes) - 1
+    seg = np.repeat(np.arange(k), sizes)
+    values = x[lists, np.arange(d)[:, None]]
+    cuts = np.zeros((d, m), bool)
+    cuts[:, :-1] = values[:, :-1] < values[:, 1:]
+    cuts[:, ends] = False
+    least, most = values[:, starts], values[:, ends]
+    allowed = drawn_features(least < most, spec.features, rng)
+    drawn = None
+    if spec.random:
+        drawn = least + rng.random((d, k)) * (most - least)
+        drawn = np.where(drawn < most, drawn, least)
+        cuts &= values <= drawn[:, seg]
+        # The last value below the drawn threshold is where the node is cut.
+        cuts[:, :-1] &= (values[:, 1:] > drawn[:, seg[:-1]]) | (seg[1:] != seg[:-1])
+    left, left1 = np.cumsum(weight[lists], axis=1), np.cumsum(ones[lists], axis=1)
+    left, left1 = (c - (c[:, starts] - w[lists[:, starts]])[:, seg] for c, w in ((left, weight), (left1, ones)))
+    cuts &= allowed[:, seg] & (left >= low[seg]) & (n[seg] - left >= low[seg])
+    score = np.where(cuts, purity(left, left1, n[seg], n1[seg]), -np.inf)
+    best = np.maximum.reduceat(score, starts, axis=1)
+    feature = best.argmax(axis=0)
+    top = best[feature, np.arange(k)]
+    places = np.flatnonzero((score[feature[seg], np.arange(m)] == top[seg]) & (top[seg] > -np.inf))
+    found, first = np.unique(seg[places], return_index=True)
+    at, own = places[first], feature[found]
+    threshold, side = np.zeros(k), np.zeros(k)
+    threshold[found] = middle(values[own, at], values[own, at + 1]) if drawn is None else drawn[own, found]
+    side[found] = np.minimum(left[own, at], n[found] - left[own, at])
+    return np.where(top > -np.inf, feature, -1), threshold, side
+
+
+def _divide(lists, right, own, sizes) -> tuple[np.ndarray, np.ndarray]:
+    """Split every node's part of the sorted lists in two, each again sorted; and the sizes of both."""
+    if not lists.shape[1]:
+        return lists, np.zeros(0, np.int64)
+    starts = np.cumsum(sizes) - sizes
+    rights = np.add.reduceat(right[0].astype(np.int64), starts)
+    new = np.stack([sizes - rights, rights], 1).ravel()
+    begin = np.cumsum(new) - new
+    before = np.cumsum(right, axis=1) - right
+    before -= before[:, starts][:, own]
+    to = np.where(right, begin[2 * own + 1] + before, begin[2 * own] + np.arange(lists.shape[1]) - starts[own] - before)
+    out = np.empty_like(lists)
+    np.put_along_axis(out, to, lists, axis=1)
+    return out, new
+
+
+class _Top:
+    """The large nodes of all trees, grown by passes over the blocks until every open node fits into a task."""
+
+    def __init__(self, blocks, specs: list[TreeSpec], d: int, local_rows: int):
+        self.blocks, self.specs, self.d, self.local_rows = blocks, list(specs), d, local_rows
+        self.tree, self.depth, self.feature, self.threshold, self.left, self.share = [], [], [], [], [], []
+        self.open, self.roots = [], []
+        self._plant(range(len(self.specs)))
+        self.edges = None
+
+    def _plant(self, trees: Iterable[int]) -> None:
+        specs = {t: self.specs[t] for t in trees}
+
+        def sizes(block) -> np.ndarray:
+            _, y, a = block
+            weights = [spec.weights(a) for spec in specs.values()]
+            return np.array([[(w > 0).sum(), w.sum(), w @ y] for w in weights])
+
+        for t, (rows, n, n1) in zip(specs, self.blocks.map(sizes).treeReduce(lambda a, b: a + b), strict=True):
+            self.roots.append(self._add(t, 0, rows, n, n1))
+
+    def _add(self, tree: int, depth: int, rows: float, n: float, n1: float) -> int:
+        node, spec = len(self.tree), self.specs[tree]
+        self.tree.append(tree)
+        self.depth.append(depth)
+        self.feature.append(-1)
+        self.threshold.append(0.0)
+        self.left.append(-1)
+        self.share.append(n1 / max(n, 1))
+        # A small node is left to a task even if it can't be split, as all of a small tree is.
+        small = rows <= self.local_rows
+        self.open.append("small" if small else "large" if 0 < n1 < n and depth < spec.max_depth and n >= 2 * spec.min_leaf else "")
+        return node
 
     def forest(self) -> Forest:
-        n = self.nodes
-        return Forest(
-            np.asarray(n["feature"], dtype=np.int64), np.asarray(n["threshold"], dtype=float),
-            np.asarray(n["left"], dtype=np.int64), np.asarray(n["right"], dtype=np.int64),
-            np.asarray(n["n0"], dtype=float), np.asarray(n["n1"], dtype=float),
-            np.asarray(n["depth"], dtype=np.int64), self.roots.copy(),
-        )
-
-    def _open(self, node: int) -> bool:
-        n0, n1 = self.nodes["n0"][node], self.nodes["n1"][node]
-        t = self.nodes["tree"][node]
-        if n0 == 0 or n1 == 0 or n0 + n1 < 2:
-            return False
-        if self.nodes["depth"][node] >= self.max_depth[t]:
-            return False
-        return n0 + n1 >= 2 * self.min_leaf[t]
-
-    def _root_counts(self):
-        groups, holds = self.groups, self.holds
-
-        def count(block):
-            x, y, a = block
-            w = _weights(a, groups, holds)
-            return np.stack([(w & (y[:, None] == 0)).sum(0), (w & (y[:, None] == 1)).sum(0)]).astype(float)
-
-        T = len(self.specs)
-        return self.blocks.map(count).treeAggregate(np.zeros((2, T)), lambda a, b: a + b, lambda a, b: a + b)
-
-    def grow(self) -> Forest:
-        counts = self._root_counts()
-        for t in range(len(self.specs)):
-            self.roots[t] = self._add(t, 0, counts[0, t], counts[1, t])
-        frontier = [int(r) for r in self.roots if self._open(int(r))]
-        while frontier:
-            splits = self._best_splits(frontier) if self.specs[0].mode == "best" else self._random_splits(frontier)
-            nxt = []
-            for node, split in zip(frontier, splits):
-                f, thr, l0, l1, r0, r1 = split[:6]
-                if f < 0:
+        kinds = zip((self.feature, self.threshold, self.left, self.share, self.roots), (int, float, int, float, int), strict=True)
+        return Forest(*(np.array(values, kind) for values, kind in kinds))
+
+    def _rows_of(self, nodes: Iterable[int]):
+        """For a block: each node with its rows and their weights."""
+        by_tree = defaultdict(list)
+        for node in nodes:
+            by_tree[self.tree[node]].append(node)
+        specs, forest = {t: self.specs[t] for t in by_tree}, self.forest()
+
+        def rows(block) -> Iterator[tuple]:
+            x, _, a = block
+            for t, own in by_tree.items():
+                weight = specs[t].weights(a)
+                used = np.flatnonzero(weight)
+                at = forest.walk(x[used], t)
+                for node in own:
+                    some = used[at == node]
+                    if len(some):
+                        yield node, some, weight[some]
+
+        return rows
+
+    def grow(self) -> None:
+        while large := [node for node, state in enumerate(self.open) if state == "large"]:
+            found = self._drawn_splits(large) if self.specs[self.tree[large[0]]].random else self._exact_splits(large)
+            for node in large:
+                self.open[node] = ""
+                if node not in found:
                     continue
-                t, dep = self.nodes["tree"][node], self.nodes["depth"][node]
-                left = self._add(t, dep + 1, l0, l1)
-                right = self._add(t, dep + 1, r0, r1)
-                if len(split) > 6:
-                    self.ranges[left], self.ranges[right] = split[6], split[7]
-                self.nodes["feature"][node] = f
-                self.nodes["threshold"][node] = thr
-                self.nodes["left"][node] = left
-                self.nodes["right"][node] = right
-                nxt += [c for c in (left, right) if self._open(c)]
-            frontier = nxt
-        return self.forest()
-
-    def _chunking(self, n_frontier: int, cells_per_node: int):
-        size = max(1, CHUNK_CELLS // max(1, cells_per_node))
-        return size, max(1, math.ceil(n_frontier / size))
-
-    def _local_frontier(self, frontier):
-        """Broadcast state for one pass: the trees so far and each open node's place in the frontier."""
-        forest = self.forest()
-        pos = np.full(forest.size, -1, dtype=np.int64)
-        pos[np.asarray(frontier, dtype=np.int64)] = np.arange(len(frontier))
-        return forest, pos
-
-    def _best_splits(self, frontier):
-        d, edges = self.d, self.edges
-        nb = max(len(e) for own in edges for e in own) + 1
-        edge_set = self.edge_set
-        forest, pos = self._local_frontier(frontier)
-        tree_of = np.asarray(self.nodes["tree"], dtype=np.int64)
-        min_leaf_node = self.min_leaf[tree_of]
-        chunk, n_chunks = self._chunking(len(frontier), d * nb * 2)
-        state = self.sc.broadcast((forest, pos, edges, self.groups, self.holds))
-        fr = np.asarray(frontier, dtype=np.int64)
-
-        def partial(block):
-            forest, pos, edges, groups, holds = state.value
-            x, y, a = block
-            w = _weights(a, groups, holds)
-            cur = forest.route(x)
-            p = pos[cur]
-            r, t = np.nonzero(w & (p >= 0))
-            if r.size == 0:
-                return []
-            bins = np.empty((len(edges), len(x), d), np.int16)
-            for s in np.unique(edge_set[t]):
+                _, feature, threshold, left, right = found[node]
+                t = self.tree[node]
+                side = int(min(left[1], right[1]))
+                if side < self.specs[t].max_leaf:
+                    # The largest least leaf sizes need another split here: they get a tree of their own.
+                    rest = replace(self.specs[t], min_leaf=side + 1)
+                    self.specs[t] = replace(self.specs[t], max_leaf=side)
+                    self.specs.append(rest)
+                    self._plant([len(self.specs) - 1])
+                self.feature[node], self.threshold[node], self.left[node] = feature, threshold, len(self.tree)
+                for part in (left, right):
+                    self._add(t, self.depth[node] + 1, *part)
+
+    def _exact_splits(self, nodes: list[int]) -> dict[int, tuple]:
+        """(score, feature, threshold, left, right) of the best split of each node that has one; sides are (rows, n, ones)."""
+        if self.edges is None:
+            self.edges = quantiles(self.blocks, self.d, INTERVALS)
+        edges, d, rows_of = self.edges, self.d, self._rows_of(nodes)
+        specs = {node: self.specs[self.tree[node]] for node in nodes}
+        width = max(map(len, edges)) + 1
+
+        def counted(block) -> Iterator[tuple]:
+            x, y, _ = block
+            for node, rows, weight in rows_of(block):
+                out = np.zeros((5, d, width))
+                out[3], out[4] = np.inf, -np.inf
                 for j in range(d):
-                    bins[s, :, j] = np.searchsorted(edges[s][j], x[:, j], side="left")
-            local = p[r, t]
-            out = []
-            order = np.argsort(local, kind="stable")
-            r, local, own = r[order], local[order], edge_set[t[order]]
-            cuts = np.searchsorted(local, np.arange(0, len(fr) + chunk, chunk))
-            for c in range(n_chunks):
-                lo, hi = cuts[c], cuts[c + 1]
-                if lo == hi:
-                    continue
-                rr, ll = r[lo:hi], local[lo:hi] - c * chunk
-                key = ((ll[:, None] * d + np.arange(d)[None, :]) * nb + bins[own[lo:hi], rr]) * 2 + y[rr][:, None]
-                hist = np.bincount(key.ravel(), minlength=chunk * d * nb * 2).astype(float)
-                out.append((c, hist))
-            return out
-
-        def choose(item):
-            c, hist = item
-            h = hist.reshape(chunk, d, nb, 2)
-            left = np.cumsum(h, axis=2)
-            tot = left[:, :, -1:, :]
-            right = tot - left
-            l0, l1, r0, r1 = left[..., 0], left[..., 1], right[..., 0], right[..., 1]
-            nodes = fr[c * chunk:(c + 1) * chunk]
-            k = len(nodes)
-            ml = min_leaf_node[nodes][:, None, None]
-            valid = ((l0 + l1)[:k] >= ml) & ((r0 + r1)[:k] >= ml)
-            n = (tot[:k, 0, 0, 0] + tot[:k, 0, 0, 1])
-            parent = n - (tot[:k, 0, 0, 0] ** 2 + tot[:k, 0, 0, 1] ** 2) / np.maximum(n, 1)
-            child = _gini_weighted(l0[:k], l1[:k], r0[:k], r1[:k])
-            gain = np.where(valid, parent[:, None, None] - child, -np.inf)
-            flat = gain.reshape(k, -1)
-            best = np.argmax(flat, axis=1)
-            res = []
-            for i in range(k):
-                b = best[i]
-                g = flat[i, b]
-                if not np.isfinite(g) or g <= 1e-12 * max(1.0, n[i]):
-                    res.append((int(nodes[i]), -1, 0.0, 0, 0, 0, 0))
-                    continue
-                f, bi = divmod(int(b), nb)
-                res.append((int(nodes[i]), f, float(edges[edge_set[tree_of[nodes[i]]]][f][bi]), float(l0[i, f, bi]), float(l1[i, f, bi]),
-                            float(r0[i, f, bi]), float(r1[i, f, bi])))
-            return res
-
-        if n_chunks == 1:
-            merged = []
-            for item in combine_chunks(self.blocks.flatMap(partial), lambda a, b: a + b, 1).items():
-                merged += choose(item)
-        else:
-            merged = (self.blocks.flatMap(partial)
-                      .reduceByKey(lambda a, b: a + b, numPartitions=min(n_chunks, self.blocks.getNumPartitions() * 4))
-                      .flatMap(choose).collect())
-        state.unpersist()
-        by_node = {m[0]: m[1:] for m in merged}
-        return [by_node.get(int(n), (-1, 0.0, 0, 0, 0, 0)) for n in frontier]
-
-    def _root_ranges(self):
-        """Per tree, the minimum and maximum of every feature over its training rows."""
-        groups, holds, d, T = self.groups, self.holds, self.d, len(self.specs)
-
-        def ranges(block):
-            x, y, a = block
-            w = _weights(a, groups, holds)
-            lo = np.full((T, d), np.inf)
-            hi = np.full((T, d), -np.inf)
-            for t in range(T):
-                if w[:, t].any():
-                    lo[t] = x[w[:, t]].min(0)
-                    hi[t] = x[w[:, t]].max(0)
-            return lo, hi
-
-        return self.blocks.map(ranges).treeAggregate(
-            (np.full((T, d), np.inf), np.full((T, d), -np.inf)),
-            lambda a, b: (np.minimum(a[0], b[0]), np.maximum(a[1], b[1])),
-            lambda a, b: (np.minimum(a[0], b[0]), np.maximum(a[1], b[1])),
-        )
-
-    def _random_splits(self, frontier):
-        """One pass: class counts and feature ranges on each side of every node's random candidates.
-
-        A node's candidates are drawn on the driver from its feature ranges
-        (known from its parent's pass): up to ``max_features`` features that
-        are not constant in the node, in random order, each with a threshold
-        uniform between its minimum and maximum. The pass returns, per node,
-        candidate and side, the class counts and the feature ranges, so the
-        chosen split also gives its children's ranges.
-        """
-        d = self.d
-        if not hasattr(self, "ranges"):
-            lo, hi = self._root_ranges()
-            self.ranges = {int(self.roots[t]): (lo[t], hi[t]) for t in range(len(self.specs))}
-        k_feat = [s.max_features or max(1, int(math.sqrt(d))) for s in self.specs]
-        K = max(k_feat)
-        fr = np.asarray(frontier, dtype=np.int64)
-        cand_f = np.full((len(fr), K), -1, dtype=np.int64)
-        cand_t = np.zeros((len(fr), K))
-        for i, node in enumerate(fr):
-            lo, hi = self.ranges[int(node)]
-            t = self.nodes["tree"][node]
-            rng = np.random.default_rng([self.specs[t].seed, t, int(node)])
-            drawn = [f for f in rng.permutation(d) if lo[f] < hi[f]][: k_feat[t]]
-            for q, f in enumerate(drawn):
-                thr = rng.uniform(lo[f], hi[f])
-                cand_f[i, q] = f
-                cand_t[i, q] = lo[f] if thr >= hi[f] else thr
-        forest, pos = self._local_frontier(frontier)
-        chunk, n_chunks = self._chunking(len(fr), K * 2 * (2 + 2 * d))
-        state = self.sc.broadcast((forest, pos, self.groups, self.holds, cand_f, cand_t))
-
-        def sides(block):
-            forest, pos, groups, holds, cand_f, cand_t = state.value
-            x, y, a = block
-            w = _weights(a, groups, holds)
-            p = pos[forest.route(x)]
-            r, t = np.nonzero(w & (p >= 0))
-            if r.size == 0:
-                return []
-            local = p[r, t]
-            f = cand_f[local]
-            xv = x[r[:, None], np.maximum(f, 0)]
-            right = (xv > cand_t[local]).astype(np.int64)
-            cell = (local[:, None] * K + np.arange(K)[None, :]) * 2 + right
-            ok = f >= 0
-            cell, rows_, ys = cell[ok], np.broadcast_to(r[:, None], f.shape)[ok], np.broadcast_to(y[r][:, None], f.shape)[ok]
-            out = []
-            chunk_of = cell // (chunk * K * 2)
-            for c in np.unique(chunk_of):
-                sel = chunk_of == c
-                cc = cell[sel] - c * chunk * K * 2
-                counts = np.bincount(cc * 2 + ys[sel], minlength=chunk * K * 4).astype(float)
-                lo = np.full((chunk * K * 2, d), np.inf)
-                hi = np.full((chunk * K * 2, d), -np.inf)
-                # per-cell minimum and maximum: sort the entries by cell and reduce each run
-                order = np.argsort(cc, kind="stable")
-                cs, xs = cc[order], x[rows_[sel][order]]
-                starts = np.flatnonzero(np.r_[True, cs[1:] != cs[:-1]])
-                lo[cs[starts]] = np.minimum.reduceat(xs, starts, axis=0)
-                hi[cs[starts]] = np.maximum.reduceat(xs, starts, axis=0)
-                out.append((int(c), (counts, lo, hi)))
-            return out
-
-        def merge(u, v):
-            return u[0] + v[0], np.minimum(u[1], v[1]), np.maximum(u[2], v[2])
-
-        got = combine_chunks(self.blocks.flatMap(sides), merge, n_chunks)
-        state.unpersist()
-        res = []
-        for i, node in enumerate(fr):
-            c, j = divmod(i, chunk)
-            if cand_f[i, 0] < 0 or c not in got:
-                res.append((-1, 0.0, 0, 0, 0, 0))
-                continue
-            counts, lo, hi = got[c]
-            h = counts.reshape(chunk, K, 2, 2)[j]
-            best, best_imp = -1, np.inf
-            for q in range(K):
-                if cand_f[i, q] < 0:
-                    continue
-                (l0, l1), (r0, r1) = h[q]
-                if l0 + l1 == 0 or r0 + r1 == 0:
-                    continue
-                imp = float(_gini_weighted(np.float64(l0), np.float64(l1), np.float64(r0), np.float64(r1)))
-                if imp < best_imp:
-                    best, best_imp = q, imp
-            if best < 0:
-                res.append((-1, 0.0, 0, 0, 0, 0))
-                continue
-            (l0, l1), (r0, r1) = h[best]
-            base = (j * K + best) * 2
-            res.append((int(cand_f[i, best]), float(cand_t[i, best]), l0, l1, r0, r1,
-                        (lo[base], hi[base]), (lo[base + 1], hi[base + 1])))
-        return res
-
-
-def grow_trees(blocks, specs: list[TreeSpec], d: int, edges: list[list[np.ndarray]] | None = None) -> Forest:
-    """Grow every tree of ``specs`` together; all specs share one mode."""
-    modes = {s.mode for s in specs}
-    if len(modes) != 1:
-        raise ValueError("grow trees of one mode at a time")
-    if "best" in modes and edges is None:
-        raise ValueError("best-split trees need bin edges")
-    return _Grower(blocks, specs, d, edges).grow()
-
-
-def forest_probability(df: DataFrame, forest: Forest, trees, d: int, features: str = "features",
-                       key: str = "patient_no", max_depth: int | None = None, out: str = "probability",
-                       keep=()) -> DataFrame:
-    """(key, *keep, out): the mean class-1 share of the leaves reached in ``trees``.
-
-    Rows are scored in Arrow batches with NumPy; the trees travel with the task.
-    """
-    trees = np.asarray(trees, dtype=np.int64)
-    share = forest.share()
-    keep = [c for c in keep if c != key]
-    fields = [df.schema[key], *[df.schema[c] for c in keep]]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + f", `{out}` double"
-
-    def score(batches):
-        for b in batches:
-            if len(b) == 0:
-                continue
-            x = np.stack(b[features].to_numpy()).astype(float).reshape(len(b), d)
-            leaf = forest.route(x, trees, max_depth)
-            res = {key: b[key].to_numpy()}
-            for c in keep:
-                res[c] = b[c]
-            res[out] = share[leaf].mean(axis=1)
-            yield pd.DataFrame(res)
-
-    ship_package(df.sparkSession)
-    return df.select(key, *dict.fromkeys([features, *keep])).mapInPandas(score, schema)
-
-
-def truncated_accuracy(blocks, forest: Forest, specs: list[TreeSpec], depths, evaluate_on=None) -> dict:
-    """{(tree, depth): (correct, rows)} on each tree's held-out rows, stopping at each depth.
-
-    A tree is evaluated on the rows whose assign[group] equals its hold value,
-    or ``evaluate_on[tree]`` when given (for example -1, a split's test part).
+                    values = x[rows, j]
+                    cell = np.searchsorted(edges[j], values)
+                    for i, w in enumerate((None, weight, weight * y[rows])):
+                        out[i, j] = np.bincount(cell, w, width)
+                    np.minimum.at(out[3, j], cell, values)
+                    np.maximum.at(out[4, j], cell, values)
+                yield node, out
+
+        def merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            return np.concatenate([a[:3] + b[:3], np.minimum(a[3:4], b[3:4]), np.maximum(a[4:], b[4:])])
+
+        def judged(item: tuple) -> tuple:
+            """The best split between two intervals, and the intervals that may hold a better one."""
+            node, (rows, n, ones, least, most) = item
+            varies = least.min(1) < most.max(1)
+            allowed = drawn_features(varies[:, None], specs[node].features, np.random.default_rng([specs[node].seed, node]))[:, 0]
+            best, inside = None, []
+            whole = rows[0].sum(), n[0].sum(), ones[0].sum()
+            for j in np.flatnonzero(allowed):
+                full = np.flatnonzero(rows[j])
+                sums = np.cumsum([rows[j, full], n[j, full], ones[j, full]], axis=1)
+                for i in range(len(full) - 1):
+                    best = _better(best, _split(j, most[j, full[i]], least[j, full[i + 1]], sums[:, i], whole, specs[node].min_leaf))
+                before = sums - [rows[j, full], n[j, full], ones[j, full]]
+                zeros, more, more1 = before[1] - before[2], n[j, full] - ones[j, full], ones[j, full]
+                corners = [purity(zeros + a * more + before[2] + b * more1, before[2] + b * more1, whole[1], whole[2]) for a in (0, 1) for b in (0, 1)]
+                bound = np.max(corners, axis=0) * (1 + 1e-12)
+                inside += [(bound[i], int(j), int(c), tuple(before[:, i])) for i, c in enumerate(full) if least[j, c] < most[j, c]]
+            return node, (whole, best, [own[1:] for own in inside if best is None or own[0] >= best[0]])
+
+        coarse = self.blocks.flatMap(counted).reduceByKey(merged).map(judged).collectAsMap()
+        wanted = {node: inside for node, (_, _, inside) in coarse.items() if inside}
+
+        def looked_at(block) -> Iterator[tuple]:
+            x, y, _ = block
+            for node, rows, weight in rows_of(block):
+                for place, (j, c, _) in enumerate(wanted.get(node, ())):
+                    own = np.searchsorted(edges[j], x[rows, j]) == c
+                    if own.any():
+                        yield (node, place), _by_value(x[rows[own], j], np.stack([np.ones(own.sum()), weight[own], (weight * y[rows])[own]]))
+
+        def best_inside(item: tuple) -> tuple:
+            (node, place), (values, sums) = item
+            j, _, before = wanted[node][place]
+            sums, best = np.cumsum(sums, axis=1) + np.array(before)[:, None], None
+            whole = coarse[node][0]
+            score = purity(sums[1], sums[2], whole[1], whole[2])[:-1]
+            score[np.minimum(sums[1], whole[1] - sums[1])[:-1] < specs[node].min_leaf] = -np.inf
+            if len(score):
+                i = int(score.argmax())
+                best = _split(j, values[i], values[i + 1], sums[:, i], whole, specs[node].min_leaf)
+            return node, best
+
+        fine = self.blocks.flatMap(looked_at).reduceByKey(lambda a, b: _by_value(np.r_[a[0], b[0]], np.c_[a[1], b[1]])).map(best_inside).reduceByKey(_better).collectAsMap() if wanted else {}
+        found = {node: _better(best, fine.get(node)) for node, (_, best, _) in coarse.items()}
+        return {node: best for node, best in found.items() if best is not None}
+
+    def _drawn_splits(self, nodes: list[int]) -> dict[int, tuple]:
+        """As ``_exact_splits``, with one random threshold for each drawn feature."""
+        rows_of = self._rows_of(nodes)
+
+        def ends(block) -> Iterator[tuple]:
+            for node, rows, _ in rows_of(block):
+                yield node, (block[0][rows].min(0), block[0][rows].max(0))
+
+        drawn = {}
+        for node, (least, most) in self.blocks.flatMap(ends).reduceByKey(lambda a, b: (np.minimum(a[0], b[0]), np.maximum(a[1], b[1]))).collect():
+            spec = self.specs[self.tree[node]]
+            rng = np.random.default_rng([spec.seed, node])
+            own = np.flatnonzero(drawn_features((least < most)[:, None], spec.features, rng)[:, 0])
+            at = least[own] + rng.random(len(own)) * (most - least)[own]
+            drawn[node] = own, np.where(at < most[own], at, least[own])
+
+        def sides(block) -> Iterator[tuple]:
+            x, y, _ = block
+            for node, rows, weight in rows_of(block):
+                features, at = drawn[node]
+                counts = np.stack([np.ones(len(rows)), weight, weight * y[rows]])
+                yield node, (counts @ (x[rows][:, features] <= at), counts.sum(1))
+
+        def chosen(item: tuple) -> tuple:
+            node, (left, whole) = item
+            best = None
+            for i, (j, at) in enumerate(zip(*drawn[node], strict=True)):
+                best = _better(best, _split(int(j), at, np.inf, left[:, i], whole, 1, at))
+            return node, best
+
+        found = self.blocks.flatMap(sides).reduceByKey(lambda a, b: (a[0] + b[0], a[1] + b[1])).map(chosen).collectAsMap()
+        return {node: best for node, best in found.items() if best is not None}
+
+
+def _split(feature: int, low: float, high: float, left, whole, min_leaf: int, threshold: float | None = None) -> tuple | None:
+    """A split between two values that follow each other, or None if a side is too small."""
+    right = tuple(a - b for a, b in zip(whole, left, strict=True))
+    if min(left[1], right[1]) < max(min_leaf, 1):
+        return None
+    at = float(middle(low, high)) if threshold is None else float(threshold)
+    return float(purity(left[1], left[2], whole[1], whole[2])), int(feature), at, tuple(map(float, left)), right
+
+
+def _better(a: tuple | None, b: tuple | None) -> tuple | None:
+    """The split of the higher score; ties go to the earlier feature, then to the smaller threshold."""
+    return min((s for s in (a, b) if s is not None), key=lambda s: (-s[0], s[1], s[2]), default=None)
+
+
+def _by_value(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different values in order, with the sums of their counts."""
+    order = np.argsort(values, kind="stable")
+    values, starts = np.unique(values[order], return_index=True)
+    return values, np.add.reduceat(counts[:, order], starts, axis=1)
+
+
+def quantiles(blocks, d: int, count: int) -> list[np.ndarray]:
+    """About ``count`` values of each feature, evenly spread over the rows: the middle ones of evenly spaced values of each block."""
+
+    def of(block) -> np.ndarray:
+        return np.quantile(block[0], np.linspace(0, 1, count + 1), axis=0, method="lower") if len(block[0]) else np.zeros((0, d))
+
+    found = blocks.map(of).treeReduce(lambda a, b: np.sort(np.r_[a, b], axis=0)[:: 1 if len(a) + len(b) < 64 * count else 2])
+    return [np.unique(np.quantile(found[:, j], np.linspace(0, 1, count + 1)[1:-1], method="lower")) for j in range(d)]
+
+
+def _finished(top: _Top, d: int):
+    """(tree, node, nodes below it, counts) of every small node, each finished in one task.
+
+    Trees that start small on the same rows are dealt to a few tasks, so that rows are sent once for many trees.
     """
-    groups = np.array([s.group for s in specs])
-    holds = np.array([s.hold for s in specs] if evaluate_on is None else evaluate_on)
-    depths = list(depths)
-    pred = (forest.n1 > forest.n0).astype(np.int64)
-    state = blocks.context.broadcast((forest, groups, holds, pred))
-
-    def evaluate(block):
-        forest, groups, holds, pred = state.value
+    specs, forest, context = top.specs, top.forest(), top.blocks.context
+    same, rest = defaultdict(list), defaultdict(list)
+    for node in (n for n, state in enumerate(top.open) if state == "small"):
+        t = top.tree[node]
+        if top.depth[node]:
+            rest[t].append(node)
+        else:
+            same[specs[t].group, specs[t].hold, specs[t].evaluate].append((t, node))
+    deals = max(1, 3 * context.defaultParallelism // max(1, len(same)))
+    tasks = [own[i::deals] for own in same.values() for i in range(min(deals, len(own)))]
+    alone = {node: len(tasks) + i for i, node in enumerate(n for own in rest.values() for n in own)}
+    tasks += [[(top.tree[node], node)] for node in alone]
+    depths = {node: top.depth[node] for own in tasks for _, node in own}
+    whole = len(tasks) - len(alone)
+
+    def sent(block) -> Iterator[tuple]:
         x, y, a = block
-        held = a[:, groups] == holds[None, :]
-        out = np.zeros((len(depths), len(groups), 2))
-        for i, dep in enumerate(depths):
-            cur = forest.route(x, None, dep)
-            ok = (pred[cur] == y[:, None]) & held
-            out[i, :, 0] = ok.sum(0)
-            out[i, :, 1] = held.sum(0)
-        return out
-
-    total = blocks.map(evaluate).treeAggregate(np.zeros((len(depths), len(specs), 2)), lambda a, b: a + b,
-                                               lambda a, b: a + b)
-    state.unpersist()
-    return {(t, dep): (total[i, t, 0], total[i, t, 1]) for i, dep in enumerate(depths) for t in range(len(specs))}
-
-
-def held_out_predictions(blocks, forest: Forest, specs: list[TreeSpec], depth_of_tree, evaluate_on=None) -> dict:
-    """{tree: (tp, fp, fn, tn)} of each tree's hard predictions on its held-out rows (see truncated_accuracy)."""
-    groups = np.array([s.group for s in specs])
-    holds = np.array([s.hold for s in specs] if evaluate_on is None else evaluate_on)
-    depth_of_tree = np.asarray(depth_of_tree, dtype=np.int64)
-    pred = (forest.n1 > forest.n0).astype(np.int64)
-    state = blocks.context.broadcast((forest, groups, holds, pred, depth_of_tree))
-
-    def evaluate(block):
-        forest, groups, holds, pred, depth_of_tree = state.value
+        for i, own in enumerate(tasks[:whole]):
+            spec = replace(specs[own[0][0]], bootstrap=None)
+            some = (spec.weights(a) > 0) | spec.held(a)
+            if some.any():
+                yield i, (x[some], y[some], a[some])
+        for t, nodes in rest.items():
+            used = np.flatnonzero((specs[t].weights(a) > 0) | specs[t].held(a))
+            at = forest.walk(x[used], t)
+            for node in nodes:
+                some = used[at == node]
+                if len(some):
+                    yield alone[node], (x[some], y[some], a[some])
+
+    def grown(item: tuple) -> Iterator[tuple]:
+        i, parts = item
+        x, y, a = (np.concatenate(c) for c in zip(*parts, strict=True))
+        order = np.argsort(x.T, axis=1, kind="stable")
+        for t, node in tasks[i]:
+            yield t, node, *grow_node(x, y, specs[t].weights(a), specs[t].held(a), order, specs[t], depths[node], node)
+
+    return top.blocks.flatMap(sent).groupByKey(max(1, min(len(tasks), 4 * context.defaultParallelism))).flatMap(grown)
+
+
+def search(blocks, specs: list[TreeSpec], d: int, local_rows: int = LOCAL_ROWS) -> list[np.ndarray]:
+    """For each spec, the counts of its predictions on the rows it is evaluated on: least leaf size x depth limit x (TP, FP, FN, TN).
+
+    Depth limits run from 0 to ``max_depth``. A leaf predicts 1 if most of its rows are.
+    """
+    top = _Top(blocks, specs, d, local_rows)
+    top.grow()
+    own, forest, large = top.specs, top.forest(), [t for t, root in enumerate(top.roots) if top.open[root] != "small"]
+    parts = _finished(top, d).map(lambda r: (r[0], r[3])).reduceByKey(lambda a, b: a + b).collectAsMap()
+
+    def passed(block) -> Iterator[tuple]:
+        """Held-out rows of each class at every large node that they pass."""
         x, y, a = block
-        held = a[:, groups] == holds[None, :]
-        out = np.zeros((len(groups), 4))
-        for dep in np.unique(depth_of_tree):
-            ts = np.nonzero(depth_of_tree == dep)[0]
-            cur = forest.route(x, ts, int(dep))
-            p = pred[cur]
-            h = held[:, ts]
-            yy = y[:, None]
-            out[ts, 0] = ((p == 1) & (yy == 1) & h).sum(0)
-            out[ts, 1] = ((p == 1) & (yy != 1) & h).sum(0)
-            out[ts, 2] = ((p != 1) & (yy == 1) & h).sum(0)
-            out[ts, 3] = ((p != 1) & (yy != 1) & h).sum(0)
-        return out
-
-    total = blocks.map(evaluate).treeAggregate(np.zeros((len(specs), 4)), lambda a, b: a + b, lambda a, b: a + b)
-    state.unpersist()
-    return {t: tuple(total[t]) for t in range(len(specs))}
+        for t in large:
+            rows = np.flatnonzero(own[t].held(a))
+            at = np.full(len(rows), forest.roots[t])
+            while len(rows):
+                yield from ((node, np.array([(y[rows[at == node]] == c).sum() for c in (0, 1)])) for node in np.unique(at).tolist())
+                inner = forest.feature[at] >= 0
+                rows, at = rows[inner], at[inner]
+                at = forest.left[at] + (x[rows, forest.feature[at]] > forest.threshold[at])
+
+    seen = blocks.flatMap(passed).reduceByKey(lambda a, b: a + b).collectAsMap() if large else {}
+    for t in large:
+        counts = Counts(own[t])
+        nodes = np.array([n for n in range(len(top.tree)) if top.tree[n] == t and top.open[n] != "small"])
+        e = np.array([seen.get(n, (0, 0)) for n in nodes])
+        one = np.ones(len(nodes), np.int64)
+        counts.add(own[t].min_leaf * one, own[t].max_leaf * one, np.array(top.depth)[nodes], forest.feature[nodes] < 0, forest.share[nodes] > 0.5, e[:, 0], e[:, 1])
+        parts[t] = parts.get(t, 0) + counts.total()
+    # A tree that was divided by leaf sizes left its later parts at the end.
+    out = [np.zeros((s.max_leaf - s.min_leaf + 1, s.max_depth + 1, 4)) for s in specs]
+    for t, spec in enumerate(own):
+        first = t if t < len(specs) else next(i for i, s in enumerate(specs) if replace(spec, min_leaf=s.min_leaf, max_leaf=s.max_leaf) == s)
+        low = spec.min_leaf - specs[first].min_leaf
+        out[first][low : low + spec.max_leaf - spec.min_leaf + 1] = parts[t]
+    return out
+
+
+@dataclass
+class Trees:
+    """Fitted trees: their large nodes, and the path of a table that holds the rest."""
+
+    top: Forest
+    path: str
+    nodes: int
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row for each finished part: the large node it stands at, and its nodes."""
+        return spark.read.parquet(self.path)
+
+    def whole(self, spark: SparkSession) -> Forest:
+        """All nodes in one place, for a model of a known size."""
+        top = self.top
+        arrays = [[top.feature.copy()], [top.threshold.copy()], [top.left.copy()], [top.share]]
+        size = len(top.feature)
+        for row in self.table(spark).orderBy("node").toLocalIterator():
+            part = _unpacked(row["forest"])
+            # Every row goes on from the large node to the part's first node.
+            arrays[0][0][row["node"]], arrays[1][0][row["node"]], arrays[2][0][row["node"]] = 0, np.inf, size
+            for out, own in zip(arrays, (part.feature, part.threshold, np.where(part.left < 0, -1, part.left + size), part.share), strict=True):
+                out.append(own)
+            size += len(part.feature)
+        return Forest(*map(np.concatenate, arrays), top.roots)
+
+
+def _packed(forest: Forest) -> bytes:
+    return np.rec.fromarrays([forest.feature, forest.threshold, forest.left, forest.share], dtype="i4,f8,i4,f8").tobytes()
+
+
+def _unpacked(data: bytes) -> Forest:
+    nodes = np.frombuffer(data, "i4,f8,i4,f8")
+    return Forest(*(nodes[f"f{i}"] for i in range(4)), np.zeros(1, np.int64))
+
+
+def fit_trees(blocks, specs: list[TreeSpec], d: int, local_rows: int = LOCAL_ROWS) -> Trees:
+    """Fit every tree and write the table of its nodes under the shared checkpoint folder."""
+    spark = SparkSession.getActiveSession()
+    top = _Top(blocks, specs, d, local_rows)
+    top.grow()
+    rows = _finished(top, d).map(lambda r: (int(r[1]), len(r[2].feature), _packed(r[2])))
+    path = scratch_path(spark, "trees")
+    spark.createDataFrame(rows, "node long, size long, forest binary").write.parquet(path)
+    size = spark.read.parquet(path).agg(F.sum("size")).first()[0] or 0
+    return Trees(top.forest(), path, size + len(top.tree))
+
+
+def forest_probability(spark: SparkSession, forest: Forest, features: str = "features") -> Column:
+    """The mean class-1 share of the leaves that a row reaches, by trees that are sent to every task."""
+    ship_package(spark)
+    sent = spark.sparkContext.broadcast(forest)
+
+    @F.pandas_udf("double")
+    def probability(x: pd.Series) -> pd.Series:
+        return pd.Series(sent.value.probability(np.stack(x.to_numpy()).astype(float)) if len(x) else [], dtype=float)
+
+    return probability(features)
+
+
+def add_probability(df: DataFrame, model: Trees, trees: Iterable[int] | None = None, out: str = "probability", features: str = "features", key: str = "patient_no", sent_nodes: int = SENT_NODES) -> DataFrame:
+    """The rows with the mean class-1 share of the leaves they reach.
+
+    A small model is sent to every task. To a larger one the rows are sent: each goes to the
+    parts of the trees that it reaches, which pass by one after the other.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    chosen = list(range(len(model.top.roots)) if trees is None else trees)
+    if model.nodes <= sent_nodes:
+        return df.withColumn(out, forest_probability(spark, replace(own := model.whole(spark), roots=own.roots[chosen]), features))
+    top = replace(model.top, roots=model.top.roots[chosen])
+
+    @F.pandas_udf("array<long>")
+    def reached(x: pd.Series) -> pd.Series:
+        x = np.stack(x.to_numpy()).astype(float)
+        return pd.Series(list(np.stack([top.walk(x, t) for t in range(len(chosen))], 1)))
+
+    rows = df.select(key, features, F.explode(reached(features)).alias("node"))
+    parts = model.table(spark).select(F.lit(None).cast(df.schema[key].dataType).alias(key), F.lit(None).cast(df.schema[features].dataType).alias(features), "node", "forest")
+    stream = rows.withColumn("forest", F.lit(None).cast("binary")).unionByName(parts)
+    stream = stream.repartition("node").sortWithinPartitions("node", F.col("forest").isNull())
+
+    def passing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        node, part = None, None
+        for batch in batches:
+            for now, some in batch.groupby("node", sort=False):
+                given = some["forest"].notna()
+                if now != node:
+                    node, part = now, _unpacked(some["forest"].iloc[0]) if given.iloc[0] else None
+                some = some[~given]
+                if len(some):
+                    x = np.stack(some[features].to_numpy()).astype(float)
+                    yield pd.DataFrame({key: some[key].astype("int64"), "_share": top.share[now] if part is None else part.share[part.walk(x)]})
+
+    shares = stream.mapInPandas(passing, f"`{key}` long, _share double").groupBy(key).agg(F.avg("_share").alias(out))
+    return df.join(shares, key)
