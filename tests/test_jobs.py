@@ -93,7 +93,7 @@ def test_saved_models_score_as_the_fitted_ones(spark, small, family):
     path = compare.save_model(st, family)
     got = compare.score_saved(tables.scoring_patients(spark, small), tables.vitals(spark, small), path).collect()
     if family == "gaussian_nb":
-        expected = fit_gaussian_nb(st.rows, len(st.kept)).transform(st.scoring_rows())
+        expected = fit_gaussian_nb(st.rows, len(st.kept)).transform(st.scoring_rows(small))
     else:
         expected = getattr(compare, family)(spark, small)
     assert {(r["patient_no"], r["prediction"]) for r in got} == {(r["patient_no"], r["prediction"]) for r in expected.collect()}

@@ -30,16 +30,17 @@ _STATE: dict = {}
 
 
 class LogisticState:
-    def __init__(self, spark: SparkSession, folder: str, iterations: int = ITERATIONS):
-        self.layout, frame = evaluate.complete_training(spark, folder)
+    """The job fitted on the complete patients of a frame, of which a share is held out."""
+
+    def __init__(self, layout: featurize.FeatureLayout, frame: DataFrame, iterations: int = ITERATIONS, holdout: float = HOLDOUT):
+        self.layout = layout
         d, n_num = self.layout.size, len(self.layout.numeric())
         self.n_num = n_num
         compact = featurize.compact(frame, self.layout)
         self.variances = featurize.feature_variances(compact, self.layout)
         var = np.array([v if v is not None else -1.0 for _, _, v in self.variances])
         folds = splits.stratified_kfold(frame, FOLDS)
-        holdout = splits.holdout_split(frame, HOLDOUT, SEED)
-        self.rows = lr.prepare_rows(compact, folds, holdout)
+        self.rows = lr.prepare_rows(compact, folds, splits.holdout_split(frame, holdout, SEED))
         masks: list[np.ndarray] = []
         self.mask_of: dict[float, int] = {}
         for t in [*SWEEP_THRESHOLDS, 0.0]:
@@ -56,7 +57,9 @@ class LogisticState:
         for i, m in enumerate(masks):
             if not m.any():
                 continue
-            specs += [lr.LogisticSpec(m, exclude_fold=f, name=f"cv{i}_{f}", meta={"mask": i, "fold": f}) for f in range(FOLDS)]
+            # Without a threshold above 0 the features aren't chosen by folds.
+            if any(self.mask_of[t] == i for t in SWEEP_THRESHOLDS):
+                specs += [lr.LogisticSpec(m, exclude_fold=f, name=f"cv{i}_{f}", meta={"mask": i, "fold": f}) for f in range(FOLDS)]
             specs.append(lr.LogisticSpec(m, train_only=True, name=f"holdout{i}", meta={"mask": i}))
         self.specs = specs
         self.weights = lr.fit_lockstep(self.rows, specs, d, n_num, iterations=iterations)
@@ -114,7 +117,7 @@ class LogisticState:
 def state(spark: SparkSession, folder: str) -> LogisticState:
     key = (spark.sparkContext.applicationId, folder, saved.digest(tables.patients(spark, folder), tables.vitals(spark, folder)))
     if key not in _STATE:
-        _STATE[key] = LogisticState(spark, folder, ITERATIONS)
+        _STATE[key] = LogisticState(*evaluate.complete_training(spark, folder))
     return _STATE[key]
 
 
