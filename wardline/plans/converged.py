@@ -107,12 +107,12 @@ def fitted_job(spark: SparkSession, folder: str) -> str:
     return path
 
 
-def score(frame: DataFrame, path: str) -> DataFrame:
-    """(patient_no, probability, prediction) of the complete patients of a frame, by a saved job."""
+def score(frame: DataFrame, path: str, keep: tuple[str, ...] = (KEY,)) -> DataFrame:
+    """(patient_no, probability, prediction) of the complete patients of a frame, by a saved job; ``keep`` names other columns to come first."""
     kept = frame.sparkSession.read.parquet(os.path.join(path, "features")).where("kept").orderBy("position").collect()
     layout = featurize.FeatureLayout([featurize.Feature(i, r["feature"], r["column"], r["token"]) for i, r in enumerate(kept)])
-    rows = featurize.vectors(frame.where(featurize.complete(frame)), layout, labelled=False, only_complete=False)
-    scored = rows.select(KEY, _probability(np.array([r["weight"] for r in kept])).alias("probability"))
+    rows = frame.where(featurize.complete(frame)).select(*keep, layout.values().alias("features"))
+    scored = rows.select(*keep, _probability(np.array([r["weight"] for r in kept])).alias("probability"))
     return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
 

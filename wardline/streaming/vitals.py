@@ -53,8 +53,9 @@ def _versioned_sink(table_dir: str):
     return write
 
 
-def _run(agg: DataFrame, table_dir: str, checkpoint_dir: str, mode: str = "update", available_now: bool = True,
-         name: str | None = None):
+def run_to_table(agg: DataFrame, table_dir: str, checkpoint_dir: str, mode: str = "update", available_now: bool = True,
+                 name: str | None = None):
+    """Run an aggregated stream into a versioned table (see ``latest_versions``)."""
     writer = agg.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir)
     if name:
         writer = writer.queryName(name)
@@ -100,7 +101,7 @@ def stream_patient_means(spark: SparkSession, source_dir: str, table_dir: str, c
                          files_per_trigger: int = 1, available_now: bool = True):
     """Start (and with ``available_now``, run to the end of the landed files) the patient-means stream."""
     sums = patient_sums(read_stream(spark, source_dir, files_per_trigger))
-    return _run(sums, table_dir, checkpoint_dir, available_now=available_now)
+    return run_to_table(sums, table_dir, checkpoint_dir, available_now=available_now)
 
 
 def read_patient_means(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -130,7 +131,7 @@ def stream_daily_counts(spark: SparkSession, source_dir: str, table_dir: str, ch
                         files_per_trigger: int = 1, available_now: bool = True):
     """The per-day stream. It keeps no watermark, so a reading days late still updates its day."""
     sums = day_patient_sums(read_stream(spark, source_dir, files_per_trigger))
-    return _run(sums, table_dir, checkpoint_dir, available_now=available_now)
+    return run_to_table(sums, table_dir, checkpoint_dir, available_now=available_now)
 
 
 def read_daily_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -170,7 +171,7 @@ def stream_hourly_windows(spark: SparkSession, source_dir: str, table_dir: str,
                           watermark: str = "1 day", files_per_trigger: int = 1, available_now: bool = True):
     """Append each finished window once; late readings past the watermark are left out."""
     windows = hourly_windows(read_stream(spark, source_dir, files_per_trigger), watermark)
-    return _run(windows, table_dir, checkpoint_dir, mode="append", available_now=available_now)
+    return run_to_table(windows, table_dir, checkpoint_dir, mode="append", available_now=available_now)
 
 
 def read_hourly_windows(spark: SparkSession, table_dir: str) -> DataFrame:
