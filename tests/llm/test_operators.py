@@ -250,3 +250,16 @@ def test_quality_of_held_out_texts(stored, spark):
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(200)], "doc_id long, good int")
     got = {r.doc_id: r.chance for r in quality.score_documents(docs, labels, "good").collect()}
     assert len(got) == 301 and all((got[i] > 0.5) == (i % 3 > 0) for i in range(200, 300))
+
+
+@pytest.mark.parametrize("n,long", [(1, 1.0), (10, 1.0), (15, 1000.0)])
+def test_few_vectors_find_all_others(spark, n, long):
+    rng = np.random.default_rng(n)
+    x = rng.normal(size=(n, 16))
+    x[0] *= long
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in neighbours.nearest(table, table).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    scores = x @ x.T
+    assert got == {i: [int(j) for j in np.argsort(-scores[i]) if j != i] for i in range(n) if n > 1}

@@ -19,6 +19,8 @@ from wardline.session import cut_lineage, ship_package
 
 #: Vectors of a bucket that one task compares at a time; a fuller bucket is dealt out to several.
 BUCKET_ROWS = 20_000
+#: Queries that are compared with them at a time.
+QUERIES = 500
 
 
 class Projections:
@@ -132,17 +134,33 @@ def nearest(
         members = own.groupby(["bucket", "deal"]).indices
         ids, data = own["rep"].to_numpy(), np.stack(own["v"].to_numpy()) if len(own) else None
         for key, at in asking.groupby(["bucket", "deal"]).indices.items():
-            if key in members:
-                there = members[key][np.argsort(ids[members[key]])]
-                scores = np.stack(asking["v"].to_numpy()[at]) @ data[there].T
+            if key not in members:
+                continue
+            there = members[key][np.argsort(ids[members[key]])]
+            for some in np.split(at, range(QUERIES, len(at), QUERIES)):
+                scores = np.stack(asking["v"].to_numpy()[some]) @ data[there].T
                 best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-                out.append(pd.DataFrame({"rep": np.repeat(asking["rep"].to_numpy()[at], best.shape[1]), "near": ids[there][best].ravel(), "score": np.take_along_axis(scores, best, 1).ravel()}))
+                out.append(pd.DataFrame({"rep": np.repeat(asking["rep"].to_numpy()[some], best.shape[1]), "near": ids[there][best].ravel(), "score": np.take_along_axis(scores, best, 1).ravel()}))
         return pd.concat(out) if out else pd.DataFrame({"rep": [], "near": [], "score": []})
 
-    found = index.groupBy("part").cogroup(searched.groupBy("part")).applyInPandas(compare, "rep long, near long, score double")
-    found = found.groupBy("rep", "near").agg(F.max("score").alias("score"))
     best = Window.partitionBy("rep").orderBy(F.desc("score"), "near")
-    found = found.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k + 1)
+
+    def compared(index: DataFrame, searched: DataFrame) -> DataFrame:
+        found = index.groupBy("part").cogroup(searched.groupBy("part")).applyInPandas(compare, "rep long, near long, score double")
+        found = found.groupBy("rep", "near").agg(F.max("score").alias("score"))
+        return found.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k + 1)
+
+    found = cut_lineage(compared(index, searched))
+    # Queries whose cells hold too few others are compared with all vectors, in blocks.
+    held = found.join(copies.select(F.col("rep").alias("near"), F.size("ids").alias("n")), "near").groupBy("rep").agg(F.sum("n").alias("n"))
+    short = asked.select("rep").distinct().join(held.where(F.col("n") > k), "rep", "left_anti")
+    short = cut_lineage(copies.join(short, "rep", "left_semi").select("rep", "v"))
+    if not short.isEmpty():
+        blocks = copies.count() // BUCKET_ROWS + 1
+        placed = lambda rows, deal: rows.select("rep", "v", F.lit(0).alias("bucket"), deal.alias("deal")).withColumn("part", F.col("deal"))
+        every = placed(short, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        all_found = compared(placed(copies, F.pmod(F.xxhash64("rep"), F.lit(blocks)).cast("int")), every)
+        found = found.join(short, "rep", "left_anti").unionByName(all_found)
     ids = found.join(copies.select(F.col("rep").alias("near"), "ids"), "near").select("rep", "score", F.explode("ids").alias("vec_id"))
     lists = ids.groupBy("rep").agg(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("s"), "vec_id"))).alias("all"))
     lists = lists.select("rep", F.slice("all", 1, k + 1).alias("all"))
