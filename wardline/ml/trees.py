@@ -23,6 +23,7 @@ same tree.
 from __future__ import annotations
 
 import math
+import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -604,6 +605,17 @@ class Trees:
             size += len(part.feature)
         return Forest(*map(np.concatenate, arrays), top.roots)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the trees as a new folder of tables, from which ``load`` reads them."""
+        self.table(spark).write.parquet(os.path.join(path, "parts"))
+        top = [(_packed(self.top), [int(r) for r in self.top.roots], int(self.nodes))]
+        spark.createDataFrame(top, "forest binary, roots array<long>, nodes long").coalesce(1).write.parquet(os.path.join(path, "top"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Trees":
+        row = spark.read.parquet(os.path.join(path, "top")).first()
+        return cls(replace(_unpacked(row["forest"]), roots=np.array(row["roots"], np.int64)), os.path.join(path, "parts"), row["nodes"])
+
 
 def _packed(forest: Forest) -> bytes:
     return np.rec.fromarrays([forest.feature, forest.threshold, forest.left, forest.share], dtype="i4,f8,i4,f8").tobytes()

@@ -5,11 +5,13 @@ needs in the same passes over the data: the full-feature model, a model per
 distinct variance mask and cross-validation fold, and a holdout model per
 mask. Thresholds that keep the same features share their models. The fitted
 state is kept per session and folder, so the reports built from it do not
-repeat the descent.
+repeat the descent. ``run_job`` does every step and keeps its results as tables.
 """
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,18 +159,43 @@ def logistic_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def variance_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    rows = state(spark, folder).sweep()
-    return spark.createDataFrame(rows, "threshold double, features int, mean_f1 double, is_best boolean")
+    return sweep_table(spark, state(spark, folder))
 
 
-def logistic_job(spark: SparkSession, folder: str) -> DataFrame:
+def sweep_table(spark: SparkSession, st: LogisticState) -> DataFrame:
+    return spark.createDataFrame(st.sweep(), "threshold double, features int, mean_f1 double, is_best boolean")
+
+
+def run_job(spark: SparkSession, folder: str) -> str:
+    """Do the whole job and return the new folder of its tables.
+
+    These are ``sweep`` (F1 of each variance threshold), ``holdout`` (accuracy and F1 on
+    patients held out), ``weights`` of the features kept, ``scores`` of the unlabelled
+    patients, and ``answers``, the filled answer sheet as CSV.
+    """
     st = state(spark, folder)
+    out = scratch_path(spark, "logistic-job")
     scored = lr.predict(_scoring_compact(spark, folder, st.layout), st.weights[st.final_index()], st.n_num)
-    return scored.select(KEY, "probability", "prediction")
+    for name, table in (
+        ("sweep", sweep_table(spark, st)),
+        ("holdout", holdout_scores(st)),
+        ("weights", weight_table(spark, st)),
+        ("scores", scored.select(KEY, "probability", "prediction")),
+    ):
+        table.write.parquet(os.path.join(out, name))
+    fill_answer_sheet(tables.submission_template(spark, folder), spark.read.parquet(os.path.join(out, "scores")), os.path.join(out, "answers"))
+    return out
+
+
+def logistic_job(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(run_job(spark, folder), "scores"))
 
 
 def logistic_holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
-    st = state(spark, folder)
+    return holdout_scores(state(spark, folder))
+
+
+def holdout_scores(st: LogisticState) -> DataFrame:
     test = st.rows.where(F.col("is_test"))
     scored = lr.predict(test, st.weights[st.final_index()], st.n_num)
     s = metrics.binary_scores(scored, LABEL, "prediction")
@@ -176,7 +203,10 @@ def logistic_holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_weights(spark: SparkSession, folder: str) -> DataFrame:
-    st = state(spark, folder)
+    return weight_table(spark, state(spark, folder))
+
+
+def weight_table(spark: SparkSession, st: LogisticState) -> DataFrame:
     i = st.final_index()
     mask = st.specs[i].mask
     rows = [(f.position, f.name, float(st.weights[i][f.position])) for f in st.layout.features if mask[f.position]]
@@ -199,10 +229,8 @@ def apply_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def submission_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill the answer sheet with the job's labels, write it as CSV, and read the written rows back."""
-    path = scratch_path(spark, "submission")
-    fill_answer_sheet(tables.submission_template(spark, folder), logistic_job(spark, folder), path)
-    return read_answer_sheet(spark, path)
+    """The rows of the answer sheet that the job filled with its labels and wrote as CSV."""
+    return read_answer_sheet(spark, os.path.join(run_job(spark, folder), "answers"))
 
 
 def fill_answer_sheet(template: DataFrame, scored: DataFrame, path: str) -> None:

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from wardline.operators import featurize, tokens, vitals as vit
 from wardline.operators.ranks import dense_codes
 from wardline.schema import KEY, LIST_COLUMNS
-from wardline.sources import tables
+from wardline.session import scratch_path
+from wardline.sources import saved, tables
+
+VOCABULARY = "vocabulary"
 
 
 def null_sentinels(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,10 +85,22 @@ def late_vitals_report(spark: SparkSession, folder: str) -> DataFrame:
     return vit.late_report(tables.vitals(spark, folder))
 
 
+def fitted_layout(spark: SparkSession, folder: str) -> featurize.FeatureLayout:
+    """The features of a folder's labelled cohort. Their vocabularies are fitted once for these patients and kept as a table."""
+    patients = tables.patients(spark, folder)
+    key = saved.digest(patients)
+    path = saved.find(spark, VOCABULARY, key)
+    if path is None:
+        path = scratch_path(spark, VOCABULARY)
+        tokens.vocabulary(patients).write.parquet(path)
+        saved.register(spark, VOCABULARY, key, path)
+    return featurize.layout_from_vocabulary(featurize.collect_vocabulary(spark.read.parquet(path)))
+
+
 def training_frame(spark: SparkSession, folder: str):
     """(layout, labelled patient frame) for the cohort in a folder."""
     patients = tables.patients(spark, folder)
-    layout = featurize.fit_layout(patients)
+    layout = fitted_layout(spark, folder)
     frame = featurize.patient_frame(patients, tables.vitals(spark, folder))
     return layout, frame
 
@@ -95,13 +110,16 @@ def scoring_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The training feature table, written under the shared checkpoint folder."""
     layout, frame = training_frame(spark, folder)
-    return featurize.long_table(frame, layout)
+    path = scratch_path(spark, "feature-table")
+    featurize.long_table(frame, layout).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def scoring_feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    layout = featurize.fit_layout(tables.patients(spark, folder))
-    return featurize.long_table(scoring_frame(spark, folder), layout, labelled=False)
+    """The same features of the unlabelled patients, by the vocabularies kept from training."""
+    return featurize.long_table(scoring_frame(spark, folder), fitted_layout(spark, folder), labelled=False)
 
 
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
