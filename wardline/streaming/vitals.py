@@ -213,8 +213,7 @@ def merge_days(spark: SparkSession, vitals: DataFrame, state_dir: str, days) ->
     wanted = F.array(*[F.lit(str(d)).cast("date") for d in days])
     rows = vitals.where((arrived >= first) & (arrived <= last) & F.col("recorded_at").isNotNull())
     rows = rows.where(F.array_contains(wanted, arrived)).withColumn("arrival_day", arrived)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rows.write.mode("overwrite").partitionBy("arrival_day").parquet(f"{state_dir}/log")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrival_day").parquet(f"{state_dir}/log")
     log = spark.read.parquet(f"{state_dir}/log").where(F.col("arrival_day") <= last)
     touched = log.where(F.array_contains(wanted, F.col("arrival_day"))).select(KEY).distinct()
     history = log.join(touched, KEY, "left_semi").drop("arrival_day")
