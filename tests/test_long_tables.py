@@ -20,3 +20,7 @@ def _hits(cells, match):
 
 def test_tokens_of_a_cell(cells):
     assert _hits(cells, "token") == [(1, "a"), (1, "b"), (2, "b")]
+
+
+def test_whole_cells(cells):
+    assert _hits(cells, "exact") == [(2, "b")]
