@@ -24,3 +24,7 @@ def test_tokens_of_a_cell(cells):
 
 def test_whole_cells(cells):
     assert _hits(cells, "exact") == [(2, "b")]
+
+
+def test_parts_of_a_cell(cells):
+    assert _hits(cells, "substring") == [(1, "a"), (1, "b"), (2, "b"), (4, "a"), (4, "b")]
