@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardline.ml import pca, svm
 from wardline.operators import selection, splits
-from wardline.operators.mutual_info import digamma_py, mutual_information
+from wardline.operators.mutual_info import digamma_py, indicator_information, mutual_information
 
 
 def _rows(spark, x, y, assign=None, key_start=1):
@@ -139,3 +139,11 @@ def test_random_fourier_features_approximate_the_kernel(spark, gamma):
     z = np.array([r["features"] for r in fmap.transform(df).orderBy("patient_no").collect()])
     exact = np.exp(-gamma * ((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
     assert np.abs(z @ z.T - exact).max() < 0.1
+
+
+def test_information_of_indicators_from_their_ones(spark):
+    rng = np.random.default_rng(4)
+    x, y = rng.random((60, 4)) < [0.5, 0.1, 0.9, 0.0], rng.integers(0, 2, 60)
+    rows = [(i, r.astype(float).tolist(), np.flatnonzero(r).tolist(), int(c)) for i, (r, c) in enumerate(zip(x, y, strict=True))]
+    df = spark.createDataFrame(rows, "patient_no long, features array<double>, hot array<int>, target int")
+    assert indicator_information(df, [0, 1, 2, 3], "target") == pytest.approx(mutual_information(df, 4, "target", "patient_no"))
