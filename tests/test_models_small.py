@@ -147,3 +147,19 @@ def test_information_of_indicators_from_their_ones(spark):
     rows = [(i, r.astype(float).tolist(), np.flatnonzero(r).tolist(), int(c)) for i, (r, c) in enumerate(zip(x, y, strict=True))]
     df = spark.createDataFrame(rows, "patient_no long, features array<double>, hot array<int>, target int")
     assert indicator_information(df, [0, 1, 2, 3], "target") == pytest.approx(mutual_information(df, 4, "target", "patient_no"))
+
+
+def test_svms_map_their_rows_in_each_pass(spark):
+    rng = np.random.default_rng(6)
+    x, folds = rng.standard_normal((80, 2)), rng.integers(0, 2, 80)
+    y = (x[:, 0] * x[:, 1] > 0).astype(int)
+    maps = [svm.RandomFourierMap.draw(2, 5, 0.5, 1)]
+    data = [(a.tolist(), int(c), [int(f)]) for a, c, f in zip(x, y, folds, strict=True)]
+    rows = spark.createDataFrame(data, "features array<double>, target int, assign array<int>")
+    specs = [svm.SVMSpec(1.0, hold=0), svm.SVMSpec(1.0, hold=1)]
+    theta = svm.fit_squared_hinge(svm.cache_blocks(rows, 2, 1), specs, 5, maps=maps)
+    mapped = maps[0].columns(x)
+    expected = svm.fit_squared_hinge(svm.cache_blocks(maps[0].transform(rows), 5, 1), specs, 5)
+    assert theta == pytest.approx(expected, abs=1e-8)
+    margins = [r["m"] for r in svm.held_out_margins(rows, maps, theta[None]).collect()]
+    assert sorted(margins) == pytest.approx(sorted((mapped * theta[folds, :-1]).sum(1) + theta[folds, -1]))
