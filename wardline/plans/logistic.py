@@ -1,16 +1,17 @@
 """The logistic job: variance-threshold sweep, holdout fit, weights, scoring, answer sheet.
 
 One lock-step descent (see ``wardline.ml.logistic``) trains every model the job
-needs in the same passes over the data: the full-feature model, a model per
-distinct variance mask and cross-validation fold, and a holdout model per
-mask. Thresholds that keep the same features share their models. The fitted
-state is kept per session and folder, so the reports built from it do not
-repeat the descent. ``run_job`` does every step and keeps its results as tables.
+needs in the same passes over the data: a model per distinct variance mask and
+cross-validation fold, and a holdout model per mask. The model of all features is
+fitted apart, when it is asked for. Thresholds that keep the same features share
+their models. The fitted state is kept per session and folder, so the reports built
+from it do not repeat the descent. ``run_job`` does every step and keeps its results as tables.
 """
 
 from __future__ import annotations
 
 import os
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,7 @@ class LogisticState:
                 masks.append(m)
                 self.mask_of[t] = len(masks) - 1
         self.masks = masks
-        specs = [lr.LogisticSpec(np.ones(d, bool), name="all")]
+        specs = []
         for i, m in enumerate(masks):
             if not m.any():
                 continue
@@ -64,9 +65,20 @@ class LogisticState:
                 specs += [lr.LogisticSpec(m, exclude_fold=f, name=f"cv{i}_{f}", meta={"mask": i, "fold": f}) for f in range(FOLDS)]
             specs.append(lr.LogisticSpec(m, train_only=True, name=f"holdout{i}", meta={"mask": i}))
         self.specs = specs
-        self.weights = lr.fit_lockstep(self.rows, specs, d, n_num, iterations=iterations)
+        self.iterations = iterations
         self._sweep = None
 
+    @cached_property
+    def weights(self) -> np.ndarray:
+        """Of the models that the sweep and the holdout need, one row for each of ``specs``."""
+        return lr.fit_lockstep(self.rows, self.specs, self.layout.size, self.n_num, iterations=self.iterations)
+
+    @cached_property
+    def full_weights(self) -> np.ndarray:
+        """Of the model with all features, fitted on all rows."""
+        d = self.layout.size
+        return lr.fit_lockstep(self.rows, [lr.LogisticSpec(np.ones(d, bool))], d, self.n_num, iterations=self.iterations)[0]
+
     def spec_index(self, name: str) -> int:
         return [s.name for s in self.specs].index(name)
 
@@ -143,7 +155,7 @@ def logistic_gradient(spark: SparkSession, folder: str) -> DataFrame:
 
 def logistic_train(spark: SparkSession, folder: str) -> DataFrame:
     st = state(spark, folder)
-    w = st.weights[st.spec_index("all")]
+    w = st.full_weights
     rows = [(f.position, f.name, float(w[f.position])) for f in st.layout.features]
     return spark.createDataFrame(rows, "position int, feature string, weight double")
 
@@ -154,7 +166,7 @@ def _scoring_compact(spark: SparkSession, folder: str, layout) -> DataFrame:
 
 def logistic_predict(spark: SparkSession, folder: str) -> DataFrame:
     st = state(spark, folder)
-    scored = lr.predict(_scoring_compact(spark, folder, st.layout), st.weights[st.spec_index("all")], st.n_num)
+    scored = lr.predict(_scoring_compact(spark, folder, st.layout), st.full_weights, st.n_num)
     return scored.select(KEY, "probability", "prediction")
 
 
