@@ -64,6 +64,34 @@ def test_rows_keep_their_numbers_when_files_are_split_anew(spark, stored):
         spark.conf.unset(splits)
 
 
+def test_strings_around_a_common_phrase_go_to_many_tasks():
+    rng, length, parts = random.Random(3), 50, 16
+    phrase = b"all rights of this page are reserved"
+    texts = [bytes(rng.choice(b"abcdefgh") for _ in range(30)) + phrase + bytes(rng.choice(b"abcdefgh") for _ in range(30)) for _ in range(400)]
+    doc = np.arange(len(texts))
+    begin = np.cumsum([len(t) for t in texts]) - len(texts[0])
+    least = repeats.segments(texts, length)[4]
+    values, counts = np.unique(least >> np.uint64(24), return_counts=True)
+    common = int(values[counts.argmax()])
+    assert counts.max() > 100
+
+    def strings_by_task(told):
+        sent = repeats._send(0, doc, begin, texts, np.array([told]), length, parts)
+        return [int((repeats._unpack(p, n, 3)[0][2] - length + 1).sum()) for n, p in zip(sent["n"], sent["packed"], strict=True)]
+
+    together, apart = strings_by_task(2 * common), strings_by_task(2 * common + 1)
+    assert (len(together), len(apart)) == (1, parts)
+    assert sum(apart) == sum(together)
+    assert max(apart) < 2 * sum(apart) / parts
+
+
+def test_texts_longer_than_a_block_lose_their_repeats(stored):
+    rng = random.Random(4)
+    long = "".join(rng.choice("abcdefgh") for _ in range(repeats.BLOCK_BYTES + 500))
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans) for r in repeats.remove_repeats(stored([(1, long[-700:]), (2, "xyz" + long), (3, long)])).collect()}
+    assert got == {1: (700, 0, 0), 2: (len(long) + 3, 700, 1), 3: (len(long), len(long), 1)}
+
+
 def test_column_wise_order_and_prefixes():
     rng = random.Random(2)
     rows = [bytes(rng.choice(b"ab") for _ in range(rng.randint(3, 12))) for _ in range(30)]
