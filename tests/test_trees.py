@@ -1,5 +1,6 @@
 """Trees against a brute-force search of all thresholds, with nodes finished in one task and by passes over all rows."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -120,3 +121,16 @@ def test_held_out_rows_change_no_tree(spark, sample):
     specs = [trees.TreeSpec(hold=1, evaluate=2, max_leaf=3, max_depth=4)]
     first, second = (trees.search(trees.cache_blocks(_table(spark, v, y, fold), 4, 2), specs, 4, 60)[0] for v in (x, moved))
     assert np.array_equal(first, second)
+
+
+def test_a_search_needs_little_memory_beside_its_rows():
+    """Features are looked at one by one, so that many of them don't take room for all at once."""
+    rng = np.random.default_rng(2)
+    n, d = 20_000, 40
+    x, y = rng.normal(size=(n, d)), rng.integers(0, 2, n)
+    order, spec = np.argsort(x.T, axis=1, kind="stable"), trees.TreeSpec(max_depth=2)
+    tracemalloc.start()
+    trees.grow_node(x, y, np.ones(n), np.zeros(n, bool), order, spec, 0, 0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6 * x.nbytes
